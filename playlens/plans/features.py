@@ -6,7 +6,8 @@ where skewed, nulls imputed with the median) and 0/1 flags for the most
 frequent genres and tags.  Every column is robust-scaled, and the centred
 matrix is projected on its first principal components.
 
-All statistics are Spark aggregates; only model parameters (medians,
+All statistics are Spark aggregates over the feature games, written once
+as a table in the shared checkpoint folder; only model parameters (medians,
 quartiles, means and the loading matrix, one number per column) reach the
 driver.
 """
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from playlens.operators.quantiles import exact_quantiles
 from playlens.operators.relational import member_counts, top_n
 from playlens.plans.base import scoped
+from playlens.session import materialize
 
 LOG_COLUMNS = ("price", "peak_ccu", "recommendations", "avg_playtime")
 NUMERIC = ("log_price", "log_ccu", "metacritic", "user_score", "log_recommendations", "log_playtime", "is_f2p")
@@ -76,7 +78,8 @@ def _flag_name(prefix: str, i: int) -> str:
 
 def fit_features(games: DataFrame, top_genres: int = 20, top_tags: int = 30, k: int = 3):
     """Fit the feature pipeline on feature games; return (scaled rows, model)."""
-    base = _numeric(feature_games(games))
+    # Every statistic below reads the feature games again: write them once.
+    base = materialize(_numeric(feature_games(games)), "feature_games")
     medians = {c: v["median"] for c, v in _quantiles_by_column(base, NUMERIC, {"median": 0.5}).items()}
     imputed = base.withColumns({c: F.coalesce(F.col(c), F.lit(medians.get(c))) for c in NUMERIC})
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit the jobs at any scale: adaptive execution re-plans joins
 # and coalesces small shuffle partitions; skew handling splits hot partitions.
@@ -56,3 +56,15 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def work_path(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     return f"{checkpoint_dir(spark)}/playlens/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` does, and a lost executor
+    re-reads the table instead of recomputing it; Parquet is also far
+    cheaper to read back than checkpointed rows.
+    """
+    path = work_path(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
