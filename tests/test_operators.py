@@ -198,3 +198,37 @@ def test_t_test_small_example(spark):
 def test_format_money(spark, value, label):
     df = spark.createDataFrame([(value,)], "v double")
     assert df.select(format_money("v")).first()[0] == label
+
+
+def test_squared_silhouette_matches_brute_force(spark):
+    from playlens.plans.kmeans import squared_silhouette
+
+    rng = np.random.default_rng(3)
+    pts = np.vstack([rng.normal(0, 1, (40, 3)), rng.normal(4, 1, (30, 3)), np.zeros((5, 3)), [[9.0, 9.0, 9.0]]])
+    labels = [0] * 40 + [1] * 30 + [2] * 5 + [3]
+    df = spark.createDataFrame([(i + 1, [float(v) for v in p], labels[i]) for i, p in enumerate(pts)],
+                               "app_id long, features array<double>, cluster int")
+    got = {r["cluster"]: (r["size"], r["mean_s"], r["overall"]) for r in squared_silhouette(df, 3).collect()}
+    d = ((pts[:, None, :] - pts[None, :, :]) ** 2).sum(-1)
+    lab = np.array(labels)
+    s = np.zeros(len(pts))
+    for i in range(len(pts)):
+        own = lab == lab[i]
+        if own.sum() == 1:
+            continue
+        a = d[i, own].sum() / (own.sum() - 1)
+        b = min(d[i, lab == c].mean() for c in set(labels) if c != lab[i])
+        s[i] = 0.0 if a == b else (b - a) / max(a, b)
+    for c in set(labels):
+        size, mean_s, overall = got[c]
+        assert size == (lab == c).sum()
+        assert math.isclose(mean_s, s[lab == c].mean(), rel_tol=1e-9, abs_tol=1e-9)
+        assert math.isclose(overall, s.mean(), rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_squared_silhouette_needs_two_clusters(spark):
+    from playlens.plans.kmeans import squared_silhouette
+
+    df = spark.createDataFrame([(1, [0.0, 0.0, 0.0], 0), (2, [1.0, 0.0, 0.0], 0)],
+                               "app_id long, features array<double>, cluster int")
+    assert squared_silhouette(df, 3).count() == 0
