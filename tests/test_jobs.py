@@ -202,3 +202,28 @@ def test_stage_landing_keeps_every_response(spark, root):
 def test_features_job_columns(spark, root):
     df = features.game_features_job(spark, root)
     assert df.columns == ["app_id", "name", "features"]
+
+
+def test_rule_takes_first_matching_branch_and_drops_misses(spark):
+    from playlens.plans.findings import rule
+
+    df = spark.createDataFrame([(0.6,), (0.2,), (0.4,), (None,)], "r double")
+    got = sorted((r["verdict"], r["value"]) for r in rule(
+        df, "t", [(F.col("r") > 0.5, "high"), (F.col("r") > 0.1, "mid")], F.col("r")).collect())
+    assert got == [("high", 0.6), ("mid", 0.2), ("mid", 0.4)]
+
+
+def test_rating_findings_follow_their_reports(spark, odd):
+    from playlens.plans.base import scoped
+    from playlens.plans.findings import PLAYER_CRITIC_R, PRICE_QUALITY_R, rating_findings
+
+    games = scoped(spark, odd)
+    rows = {r["rule"]: (r["verdict"], r["value"]) for part in rating_findings(games) for r in part.collect()}
+    r = ratings.price_quality_corr(games).first()["r"]
+    hi, lo = PRICE_QUALITY_R
+    expected = "price tracks quality" if r > hi else "price does not track quality" if r < lo else None
+    assert rows.get("price_quality", (None,))[0] == expected
+    pc = ratings.rating_kpis(games).first()["player_critic_r"]
+    agree, diverge = PLAYER_CRITIC_R
+    expected = "players and critics agree" if pc > agree else "players and critics diverge" if pc < diverge else None
+    assert rows.get("player_critic_agreement", (None,))[0] == expected
