@@ -143,13 +143,7 @@ def test_dbscan_small_example(spark):
     assert got == {1: (0, False), 2: (0, True), 3: (0, False), 4: (-1, False)}
 
 
-def test_dbscan_matches_brute_force(spark):
-    rng = np.random.default_rng(9)
-    pts = np.vstack([rng.normal(0, 0.3, (150, 3)), rng.normal(3, 0.3, (150, 3)), rng.uniform(-3, 6, (40, 3)),
-                     np.full((30, 3), 3.0)])
-    feats = _points(spark, pts.tolist())
-    eps, m = 0.45, 12
-    got = {r["app_id"]: (r["cluster"], r["core"]) for r in dbscan(feats, eps, m).collect()}
+def _brute_dbscan(pts, eps, m):
     d = np.sqrt(((pts[:, None, :] - pts[None, :, :]) ** 2).sum(-1))
     nb = d <= eps
     core = nb.sum(1) >= m
@@ -178,7 +172,30 @@ def test_dbscan_matches_brute_force(spark):
         else:
             cs = [renumber[label[b]] for b in np.where(nb[a] & core)[0]]
             expected[a + 1] = (min(cs) if cs else -1, False)
-    assert got == expected
+    return expected
+
+
+def test_dbscan_matches_brute_force(spark):
+    rng = np.random.default_rng(9)
+    pts = np.vstack([rng.normal(0, 0.3, (150, 3)), rng.normal(3, 0.3, (150, 3)), rng.uniform(-3, 6, (40, 3)),
+                     np.full((30, 3), 3.0)])
+    feats = _points(spark, pts.tolist())
+    eps, m = 0.45, 12
+    got = {r["app_id"]: (r["cluster"], r["core"]) for r in dbscan(feats, eps, m).collect()}
+    assert got == _brute_dbscan(pts, eps, m)
+
+
+@pytest.mark.parametrize("seed,eps,m", [(1, 0.3, 8), (2, 0.5, 20), (3, 0.2, 5)])
+def test_dbscan_dense_cells_match_brute_force(spark, seed, eps, m):
+    # Tight blobs fill whole cells (every point core without counting), touching
+    # blobs link through shared faces, and a sparse haze gives border and noise points.
+    rng = np.random.default_rng(seed)
+    pts = np.vstack([rng.normal(0, 0.05, (200, 3)), rng.normal(0.25, 0.05, (150, 3)),
+                     rng.normal(2, 0.2, (120, 3)), rng.uniform(-1, 3, (80, 3)), np.full((15, 3), 2.0)])
+    pts = np.round(pts, 3)
+    feats = _points(spark, pts.tolist())
+    got = {r["app_id"]: (r["cluster"], r["core"]) for r in dbscan(feats, eps, m).collect()}
+    assert got == _brute_dbscan(pts, eps, m)
 
 
 def test_t_test_small_example(spark):
