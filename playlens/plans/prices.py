@@ -12,7 +12,6 @@ from playlens.plans.base import CATALOG_SQL
 from playlens.session import work_path
 from playlens.sources.catalog import load_catalog
 from playlens.sources.prices import latest_quotes, newest_first, parsed_responses, refresh
-from playlens.streaming.price_stream import run_price_stream
 
 
 def parse_price_responses_job(spark: SparkSession, root: str) -> DataFrame:
@@ -108,16 +107,3 @@ MISSING_PRICE_GAMES_SQL = REFRESH_SQL + """
 SELECT r.app_id, coalesce(per.attempts, 0) AS attempts, per.last_outcome
 FROM refreshed r LEFT JOIN per USING (app_id) WHERE r.price IS NULL
 """
-
-
-def price_quote_stream_job(spark: SparkSession, root: str) -> DataFrame:
-    """Replay the responses as a stream in arrival order and return the current prices."""
-    return run_price_stream(spark, root)
-
-
-PRICE_QUOTE_STREAM_SQL = "WITH base AS (SELECT 1)" + PARSED_SQL + """
-SELECT app_id, q.quote AS price, q.currency, q.requested_at, q.response_id FROM (
-  SELECT app_id, arg_max({'quote': quote, 'currency': currency, 'requested_at': requested_at,
-                          'response_id': response_id}, (requested_at, response_id)) AS q
-  FROM quoted WHERE quote IS NOT NULL GROUP BY app_id)
-"""

@@ -22,9 +22,13 @@ DEFAULT_CURRENCY = "EUR"
 OUTCOMES = ("http_error", "bad_body", "not_found", "free", "priced", "no_price")
 
 
-def parse_responses(responses: DataFrame) -> DataFrame:
-    """One row per response: outcome, quote in major units, and currency."""
-    distinct = responses.dropDuplicates(["response_id"])
+def parse_responses(responses: DataFrame, dedupe: bool = True) -> DataFrame:
+    """One row per response: outcome, quote in major units, and currency.
+
+    A response landed twice counts once; ``dedupe=False`` skips that step for
+    callers whose result does not change with repeated rows.
+    """
+    distinct = responses.dropDuplicates(["response_id"]) if dedupe else responses
     parsed = F.from_json(F.col("body"), BODY_SCHEMA, {"mode": "PERMISSIVE"})
     entry = F.try_element_at(F.col("_body"), F.col("app_id").cast("string"))
     staged = distinct.withColumn("_body", parsed).withColumn("_entry", entry)

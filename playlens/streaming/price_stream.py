@@ -15,24 +15,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlens.session import work_path
 from playlens.sources.prices import latest_quotes, parse_responses
-from playlens.sources.tables import PRICE_RESPONSES_SCHEMA, read_table
+from playlens.sources.tables import PRICE_RESPONSES_SCHEMA
 
 
-def stage_landing(spark: SparkSession, root: str, landing: str, files: int = 8) -> None:
-    """Write the landed responses as ``files`` Parquet files cut by arrival time.
+def quote_updates(stream: DataFrame) -> DataFrame:
+    """Streaming newest-quote-per-game aggregation (state: one row per game).
 
-    Each file holds one range of ``landed_at``, so a file stream replays them
-    roughly in arrival order.
+    No state is kept per response: the newest-quote maximum already ignores
+    a redelivered copy, so the stream skips the per-response deduplication.
     """
-    responses = read_table(spark, root, "price_responses")
-    responses.repartitionByRange(files, "landed_at", "response_id").write.mode("errorifexists").parquet(landing)
-
-
-def quote_updates(stream: DataFrame) -> DataFrame:
-    """Streaming newest-quote-per-game aggregation (state: one row per game)."""
-    return latest_quotes(parse_responses(stream))
+    return latest_quotes(parse_responses(stream, dedupe=False))
 
 
 def upsert_batch(table: str):
@@ -66,12 +59,3 @@ def start_price_stream(spark: SparkSession, landing: str, table: str, checkpoint
         .start()
     )
 
-
-def run_price_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Replay ``root``'s responses through the stream and return the current prices."""
-    base = work_path(spark, "price_stream")
-    landing, table, checkpoint = f"{base}/landing", f"{base}/prices", f"{base}/checkpoint"
-    stage_landing(spark, root, landing)
-    query = start_price_stream(spark, landing, table, checkpoint)
-    query.awaitTermination()
-    return current_prices(spark, table)

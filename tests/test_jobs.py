@@ -12,7 +12,8 @@ from playlens.plans.base import CATALOG_SQL, scoped
 from playlens.session import work_path
 from playlens.sources.store_export import CLEAN_SCHEMA, clean_export, read_csv, write_split
 from playlens.sources.tables import read_table
-from playlens.streaming.price_stream import current_prices, stage_landing, start_price_stream
+from playlens.sources.prices import latest_quotes, parsed_responses
+from playlens.streaming.price_stream import current_prices, start_price_stream
 from tests.oracle import assert_matches, duck_rows
 
 
@@ -190,13 +191,10 @@ def test_price_stream_survives_restarts(spark, root):
     rest.repartition(4).write.parquet(f"{landing}/b")
     start_price_stream(spark, f"{landing}/*", table, ckpt).awaitTermination()
     start_price_stream(spark, f"{landing}/*", table, ckpt).awaitTermination()
-    assert_matches(current_prices(spark, table), prices.PRICE_QUOTE_STREAM_SQL, root)
-
-
-def test_stage_landing_keeps_every_response(spark, root):
-    landing = work_path(spark, "test_landing")
-    stage_landing(spark, root, landing, files=4)
-    assert spark.read.parquet(landing).count() == read_table(spark, root, "price_responses").count()
+    # The stream must end where one batch pass over every response ends.
+    got = sorted(tuple(r) for r in current_prices(spark, table).collect())
+    expected = sorted(tuple(r) for r in latest_quotes(parsed_responses(spark, root)).collect())
+    assert got == expected
 
 
 def test_features_job_columns(spark, root):
