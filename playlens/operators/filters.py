@@ -75,3 +75,9 @@ def filter_range(df: DataFrame, col: str, lo=None, hi=None, inclusive: bool = Tr
     if hi is not None:
         cond = cond & ((c <= hi) if inclusive else (c < hi))
     return df.where(cond)
+
+
+def lookup(df: DataFrame, col: str, value, first_by: str | None = None) -> DataFrame:
+    """Rows whose ``col`` equals ``value`` exactly; with ``first_by``, only the first by that order."""
+    hits = df.where(F.col(col) == F.lit(value))
+    return hits.orderBy(F.col(first_by)).limit(1) if first_by else hits

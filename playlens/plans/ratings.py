@@ -302,3 +302,31 @@ def genre_playtime_quartiles_approx(games: DataFrame, accuracy: int = 10000) ->
 
 def genre_playtime_quartiles_approx_job(spark: SparkSession, root: str) -> DataFrame:
     return genre_playtime_quartiles_approx(scoped(spark, root))
+
+
+def review_metrics(games: DataFrame) -> DataFrame:
+    """Per game: total reviews, positive ratio and critic score per dollar.
+
+    A zero denominator counts as 1, so a game without reviews has ratio 0 and
+    a free game's score per dollar is its score; nulls stay null.
+    """
+    def one_if_zero(c):
+        return F.when(c == 0, F.lit(1)).otherwise(c)
+
+    total = F.col("positive") + F.col("negative")
+    return games.select(
+        "app_id", total.alias("total_reviews"),
+        (F.col("positive").cast("double") / one_if_zero(total)).alias("positive_ratio"),
+        (F.col("metacritic").cast("double") / one_if_zero(F.col("price"))).alias("quality_roi"))
+
+
+def review_metrics_job(spark: SparkSession, root: str) -> DataFrame:
+    return review_metrics(scoped(spark, root))
+
+
+REVIEW_METRICS_SQL = CATALOG_SQL + """
+SELECT app_id, positive + negative AS total_reviews,
+       positive::DOUBLE / CASE WHEN positive + negative = 0 THEN 1 ELSE positive + negative END AS positive_ratio,
+       metacritic::DOUBLE / CASE WHEN price = 0 THEN 1 ELSE price END AS quality_roi
+FROM scoped
+"""

@@ -236,17 +236,24 @@ def spending_t_test_job(spark: SparkSession, root: str) -> DataFrame:
     return t_test(shoppers(spark, root), "spending_score", "gender", "Female", "Male")
 
 
+def group_summary(rows: DataFrame, by: str, metric: str) -> DataFrame:
+    """Per group of ``by``: mean, exact median and sample deviation to 2 decimals, min, max, count.
+
+    Rows with a null group or a null metric are left out.
+    """
+    rows = rows.where(F.col(by).isNotNull() & F.col(metric).isNotNull())
+    stats = rows.groupBy(by).agg(
+        F.avg(metric).alias("_mean"), F.stddev_samp(metric).alias("_std"),
+        F.min(metric).alias("min"), F.max(metric).alias("max"), F.count(F.lit(1)).alias("count"))
+    med = exact_quantiles(rows, [by], metric, {"_median": 0.5}).drop("n")
+    return stats.join(med, by).select(
+        by, round_half_even("_mean", 2).alias("mean"), round_half_even("_median", 2).alias("median"),
+        round_half_even("_std", 2).alias("std"), "min", "max", "count")
+
+
 def age_group_spending(df: DataFrame) -> DataFrame:
     rows = df.select(right_closed_bins("age", defaults.AGE_GROUPS).alias("age_group"), "spending_score")
-    rows = rows.where(F.col("age_group").isNotNull() & F.col("spending_score").isNotNull())
-    stats = rows.groupBy("age_group").agg(
-        F.avg("spending_score").alias("_mean"), F.stddev_samp("spending_score").alias("_std"),
-        F.min("spending_score").alias("min"), F.max("spending_score").alias("max"),
-        F.count(F.lit(1)).alias("count"))
-    med = exact_quantiles(rows, ["age_group"], "spending_score", {"_median": 0.5}).drop("n")
-    return stats.join(med, "age_group").select(
-        "age_group", round_half_even("_mean", 2).alias("mean"), round_half_even("_median", 2).alias("median"),
-        round_half_even("_std", 2).alias("std"), "min", "max", "count")
+    return group_summary(rows, "age_group", "spending_score")
 
 
 def age_group_spending_job(spark: SparkSession, root: str) -> DataFrame:
@@ -263,3 +270,21 @@ SELECT age_group, round_even(avg(spending_score) * 100, 0) / 100 AS mean,
        max(spending_score) AS max, count(*) AS count
 FROM r WHERE age_group IS NOT NULL AND spending_score IS NOT NULL GROUP BY age_group
 """
+
+
+def gender_spending(df: DataFrame) -> DataFrame:
+    """Spending-score summary per normalised gender."""
+    return group_summary(df.select(normalize_gender().alias("gender"), "spending_score"), "gender", "spending_score")
+
+
+def gender_spending_job(spark: SparkSession, root: str) -> DataFrame:
+    return gender_spending(read_table(spark, root, "shopper_profiles"))
+
+
+GENDER_SPENDING_SQL = GENDER_SQL + """
+SELECT gender, round_even(avg(spending_score) * 100, 0) / 100 AS mean,
+       round_even(median(spending_score) * 100, 0) / 100 AS median,
+       round_even(stddev_samp(spending_score) * 100, 0) / 100 AS std, min(spending_score) AS min,
+       max(spending_score) AS max, count(*) AS count
+FROM sh WHERE gender IS NOT NULL AND spending_score IS NOT NULL GROUP BY gender
+"""

@@ -249,3 +249,12 @@ def test_squared_silhouette_needs_two_clusters(spark):
     df = spark.createDataFrame([(1, [0.0, 0.0, 0.0], 0), (2, [1.0, 0.0, 0.0], 0)],
                                "app_id long, features array<double>, cluster int")
     assert squared_silhouette(df, 3).count() == 0
+
+
+def test_lookup_exact_match_and_first(spark):
+    from playlens.operators.filters import lookup
+
+    df = spark.createDataFrame([(3, "Portal"), (1, "Portal"), (2, "portal"), (4, None)], "app_id long, name string")
+    assert sorted(r["app_id"] for r in lookup(df, "name", "Portal").collect()) == [1, 3]
+    assert [r["app_id"] for r in lookup(df, "name", "Portal", first_by="app_id").collect()] == [1]
+    assert lookup(df, "name", "Half-Life").count() == 0
