@@ -62,10 +62,21 @@ def _point_distance(dim: int) -> Column:
     return F.sqrt(total)
 
 
-def _neighbour_cells(points: DataFrame, dim: int, reach: int, skip_origin: bool = False) -> DataFrame:
-    """Each point once per cell within ``reach`` cells of its own, as ``n{i}`` keys."""
+def _neighbour_cells(points: DataFrame, dim: int, reach: int, side: float, eps: float,
+                     skip_origin: bool = False) -> DataFrame:
+    """Each point once per cell whose grid box comes within ``eps`` of it, as ``n{i}`` keys.
+
+    Cells up to ``reach`` away are tried and the ones out of range are dropped
+    before any shuffle, which removes about half of them.
+    """
     shifted = points.select("*", F.explode(_offsets(dim, reach, skip_origin)).alias("_o"))
-    return shifted.select(*points.columns, *[(F.col(f"c{i}") + F.col(f"_o.o{i}")).alias(f"n{i}") for i in range(dim)])
+    shifted = shifted.select(*points.columns, *[(F.col(f"c{i}") + F.col(f"_o.o{i}")).alias(f"n{i}") for i in range(dim)])
+    gap = None
+    for i in range(dim):
+        lo = F.col(f"n{i}") * F.lit(side)
+        d = F.greatest(lo - F.col(f"x{i}"), F.col(f"x{i}") - (lo + F.lit(side)), F.lit(0.0))
+        gap = d * d if gap is None else gap + d * d
+    return shifted.where(F.sqrt(gap) <= F.lit(eps * (1.0 + _SLACK)))
 
 
 def _boxes(points: DataFrame, dim: int, extra: list[Column]) -> DataFrame:
@@ -100,7 +111,7 @@ def dbscan_points(points: DataFrame, eps: float, min_samples: int, dim: int) ->
 
     # 1. Core points.
     light = base.join(weights.where(F.col("_cw") < min_samples), cells).select("pid", *xs, *cells)
-    rows = _neighbour_cells(light, dim, reach).join(_boxes(base, dim, [F.sum("w").alias("_nw")]), keys)
+    rows = _neighbour_cells(light, dim, reach, side, eps).join(_boxes(base, dim, [F.sum("w").alias("_nw")]), keys)
     near, far = _box_distances(dim)
     rows = rows.withColumns({"_near": near, "_far": far})
     whole = rows.where(F.col("_far") <= inside).groupBy("pid").agg(F.sum("_nw").alias("_n"))
@@ -118,7 +129,8 @@ def dbscan_points(points: DataFrame, eps: float, min_samples: int, dim: int) ->
     core_boxes = _boxes(core, dim, [F.min("pid").alias("_node")])
     nodes = core_boxes.select(*keys, "_node")
     own = core.join(nodes.select(*[F.col(k).alias(c) for k, c in zip(keys, cells)], F.col("_node").alias("node")), cells)
-    rows = _neighbour_cells(own.select("node", *xs, *cells), dim, reach, skip_origin=True).join(core_boxes, keys)
+    rows = _neighbour_cells(own.select("node", *xs, *cells), dim, reach, side, eps, skip_origin=True).join(
+        core_boxes, keys)
     rows = rows.where(F.col("node") < F.col("_node")).withColumns({"_near": near, "_far": far})
     sure = rows.where(F.col("_far") <= inside).select("node", F.col("_node").alias("other")).distinct()
     unsure = rows.where((F.col("_far") > inside) & (F.col("_near") <= outside)).select(
@@ -135,7 +147,7 @@ def dbscan_points(points: DataFrame, eps: float, min_samples: int, dim: int) ->
     # 3. Border points.
     cluster_boxes = core_boxes.join(node_cluster, "_node")
     loose = flagged.where(~F.col("core")).select("pid", *xs, *cells)
-    rows = _neighbour_cells(loose, dim, reach).join(cluster_boxes, keys).withColumns({"_near": near, "_far": far})
+    rows = _neighbour_cells(loose, dim, reach, side, eps).join(cluster_boxes, keys).withColumns({"_near": near, "_far": far})
     held = rows.where(F.col("_far") <= inside).select("pid", "cluster")
     probe = rows.where((F.col("_far") > inside) & (F.col("_near") <= outside)).select("pid", "cluster", *xs, *keys)
     touched = probe.join(_targets(core, dim, []), keys).where(_point_distance(dim) <= eps).select("pid", "cluster")
