@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playlens.functions.lists import ordered_pairs
 from playlens.functions.stats import pct, round_half_even
 from playlens.operators.quantiles import exact_quantiles
-from playlens.operators.relational import explode_members, keep_top_values, member_counts, top_n
+from playlens.operators.relational import explode_members, member_counts, top_n
 from playlens.plans.base import CATALOG_SQL, scoped
 
 FACETS = ("genres", "categories", "tags")

@@ -14,7 +14,7 @@ from playlens.sources.store_export import CLEAN_SCHEMA, clean_export, read_csv,
 from playlens.sources.tables import read_table
 from playlens.sources.prices import latest_quotes, parsed_responses
 from playlens.streaming.price_stream import current_prices, start_price_stream
-from tests.oracle import assert_matches, duck_rows
+from tests.oracle import duck_rows
 
 
 @pytest.fixture(scope="module")
