@@ -258,3 +258,13 @@ def test_lookup_exact_match_and_first(spark):
     assert sorted(r["app_id"] for r in lookup(df, "name", "Portal").collect()) == [1, 3]
     assert [r["app_id"] for r in lookup(df, "name", "Portal", first_by="app_id").collect()] == [1]
     assert lookup(df, "name", "Half-Life").count() == 0
+
+
+def test_materialize_writes_under_the_checkpoint_folder(spark):
+    from playlens.session import checkpoint_dir, materialize
+
+    df = spark.createDataFrame([(1, None), (2, "b"), (2, "b")], "id long, v string")
+    out = materialize(df, "materialize_test")
+    files = out.inputFiles()
+    assert files and all(checkpoint_dir(spark).split(":")[-1] in f for f in files)
+    assert sorted(tuple(r) for r in out.collect()) == [(1, None), (2, "b"), (2, "b")]
