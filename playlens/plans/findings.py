@@ -189,7 +189,7 @@ def findings(parts: list[DataFrame]) -> DataFrame:
 def findings_job(spark: SparkSession, root: str) -> DataFrame:
     """Every rule over the catalogue and export under ``root``."""
     games = materialize(scoped(spark, root), "findings_games")
-    labels = clustering.cluster_labels(spark, root)[2]
+    labels = clustering.cluster_labels(spark, root, games=games)[2]
     parts = (rating_findings(games) + trend_findings(games) + segment_findings(games)
              + cohort_findings(cohorts.cohorts(spark, root)) + studio_findings(games) + cluster_findings(labels))
     return findings(parts)
