@@ -225,3 +225,16 @@ def test_rating_findings_follow_their_reports(spark, odd):
     agree, diverge = PLAYER_CRITIC_R
     expected = "players and critics agree" if pc > agree else "players and critics diverge" if pc < diverge else None
     assert rows.get("player_critic_agreement", (None,))[0] == expected
+
+
+def test_recommend_for_a_named_game(spark, feats):
+    games, f = feats
+    target = f.select("app_id").join(games.select("app_id", "name"), "app_id").where(
+        F.col("name").isNotNull()).orderBy("app_id").first()
+    query = clustering.query_named(games, f, target["name"])
+    assert query.count() == 1
+    labels = f.select("app_id", F.lit(0).alias("cluster"))
+    recs = clustering.recommend(f, games, labels, query=query).collect()
+    qid = query.first()["query_id"]
+    assert len(recs) == 10 and all(r["app_id"] != qid for r in recs)
+    assert clustering.query_named(games, f, "no game has this made-up name").count() == 0
