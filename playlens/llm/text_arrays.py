@@ -74,7 +74,12 @@ def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span of bytes; spans are in order and don't overlap."""
-    out = np.empty(len(starts), np.uint64)
+    return prefix_hashes(data, starts, ends, [])[0]
+
+
+def prefix_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lengths: list[int]) -> list[np.ndarray]:
+    """Hashes of each span of bytes and, for each length, of its first bytes up to that length."""
+    out = [np.empty(len(starts), np.uint64) for _ in range(1 + len(lengths))]
     first = 0
     while first < len(starts):
         end = max(first + 1, int(np.searchsorted(starts, starts[first] + BLOCK_BYTES)))
@@ -85,11 +90,20 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         total = np.zeros(len(piece) + 1, np.uint64)
         np.cumsum((piece.astype(np.uint64) + np.uint64(1)) * power[: len(piece)], out=total[1:])
         a, b = starts[first:end] - low, ends[first:end] - low
-        out[first:end] = mix((total[b] - total[a]) * inverse[a] + (b - a).astype(np.uint64))
+        before, back = total[a], inverse[a]
+        for k, stop in enumerate([b, *(np.minimum(b, a + n) for n in lengths)]):
+            out[k][first:end] = mix((total[stop] - before) * back + (stop - a).astype(np.uint64))
         first = end
     return out
 
 
+def totals(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Sum of ``flags`` within each run between neighbouring ``offsets``; an empty run has 0."""
+    run = np.zeros(len(flags) + 1, np.int64)
+    np.cumsum(flags, out=run[1:], dtype=np.int64)
+    return run[offsets[1:]] - run[offsets[:-1]]
+
+
 def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every run without white space, and the number of the first word of each text.
 

@@ -20,7 +20,9 @@ ordered by text; rows without id come first; an empty table gives an empty index
 
 from __future__ import annotations
 
+import functools
 import os
+import re
 import struct
 import uuid
 import zlib
@@ -33,15 +35,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playlens.llm.text_arrays import span_hashes, text_blocks, words
+from playlens.llm.text_arrays import WHITE_SPACE, span_hashes, text_blocks, words
 from playlens.session import work_path
 
 END_ID = 2
 _MASK = 0xA282EAD8
 _CACHE_BITS = 19
 _POOL_IDS = 1 << 23
-# White space outside ASCII; texts that hold any are encoded in one piece.
-_WIDE_SPACE = r"[\u0085   -     　]"
+_SPACE = np.frombuffer(WHITE_SPACE, np.uint8)
+# White space outside ASCII, in UTF-8.
+_WIDE_SPACE = rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80"
 
 
 def masked(crc: int) -> int:
@@ -70,14 +73,22 @@ class PieceEncoder:
     A byte-level tokenizer never merges over the start of a run of white space, so a text can be cut
     there and each word encoded with the white space before it.  Ids of pieces are kept in a
     table addressed by the piece's 64-bit hash, emptied when it reaches a fixed size.
+
+    New pieces go to the tokenizer as one string, kept apart by a special token, which the
+    tokenizer never merges with its neighbours.  Texts with white space outside ASCII, or with a
+    special token's name, which is ordinary text here, are encoded whole.
     """
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.wide = self.tokenizer.get_vocab_size() > 1 << 16
+        self.plain = Tokenizer.from_file(tokenizer_file)
+        self.plain.encode_special_tokens = True
+        self.parted = Tokenizer.from_file(tokenizer_file)
+        self.names = {i: x.content for i, x in self.plain.get_added_tokens_decoder().items() if x.special}
+        self.part_id, self.part = next(iter(self.names.items()), (None, None))
+        self.wide = self.plain.get_vocab_size() > 1 << 16
+        self.odd = re.compile(b"|".join([_WIDE_SPACE, *(re.escape(x.encode()) for x in self.names.values())]))
         self._clear()
 
     def _clear(self) -> None:
@@ -87,28 +98,38 @@ class PieceEncoder:
         self.pool = np.zeros(1 << 16, np.uint32)
         self.used = 0
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _keep(self, ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-        """Append id lists to the pool; where each begins, and how long it is."""
-        size = np.fromiter(map(len, ids), np.int64, len(ids))
+    def whole(self, text: bytes) -> np.ndarray:
+        """Ids of one text, encoded in one go."""
+        return np.array(self.plain.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids, np.uint32)
+
+    def _keep(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Encode pieces and append their ids to the pool; where each begins, and how long it is."""
+        if self.part is None:
+            ids = [self.whole(x) for x in pieces]
+            size, flat = np.fromiter(map(len, ids), np.int64, len(ids)), np.concatenate(ids)
+        else:
+            joined = self.part.encode().join(pieces).decode("utf-8", "replace")
+            flat = np.array(self.parted.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
+            stops = np.append(np.flatnonzero(flat == self.part_id), len(flat))
+            size = np.diff(stops, prepend=-1) - 1
+            flat = flat[flat != self.part_id]
         at = self.used + np.cumsum(size) - size
-        total = int(size.sum())
-        while self.used + total > len(self.pool):
+        while self.used + len(flat) > len(self.pool):
             self.pool = np.concatenate([self.pool, np.zeros_like(self.pool)])
-        self.pool[self.used : self.used + total] = np.fromiter((i for x in ids for i in x), np.uint32, total)
-        self.used += total
+        self.pool[self.used : self.used + len(flat)] = flat
+        self.used += len(flat)
         return at, size
 
     def block(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of a run of texts one after another, and where each text's ids begin."""
         if self.used > _POOL_IDS:
             self._clear()
-        _, ends, first = words(data, offsets)
+        _, ends, _ = words(data, offsets)
         # A piece reaches from the end of the word before, or the text's start, to its word's end;
         # white space after a text's last word is a piece of its own.
-        stops = np.unique(np.concatenate([ends, offsets[1:][np.diff(offsets) > 0]]))
+        closing = offsets[1:][np.diff(offsets) > 0]
+        closing = closing[np.isin(data[closing - 1], _SPACE)]
+        stops = np.sort(np.concatenate([ends, closing]), kind="stable") if len(closing) else ends
         starts = np.concatenate([[0], stops[:-1]]) if len(stops) else stops
         keys = span_hashes(data, starts, stops)
         slot = (keys >> np.uint64(64 - _CACHE_BITS)).astype(np.int64)
@@ -116,29 +137,31 @@ class PieceEncoder:
         new = np.flatnonzero((self.keys[slot] != keys) | (size == 0))
         if len(new):
             fresh, where, back = np.unique(keys[new], return_index=True, return_inverse=True)
-            held = data.tobytes()
-            texts = [held[a:b].decode("utf-8", "replace") for a, b in zip(starts[new[where]].tolist(), stops[new[where]].tolist())]
-            new_at, new_size = self._keep(self._encode(texts))
+            held, where = data.tobytes(), new[where]
+            new_at, new_size = self._keep([held[a:b] for a, b in zip(starts[where].tolist(), stops[where].tolist())])
             at[new], size[new] = new_at[back], new_size[back]
-            own = (fresh >> np.uint64(64 - _CACHE_BITS)).astype(np.int64)
-            # Several new pieces may want one slot: the arrays must agree on which one has it.
-            _, last = np.unique(own, return_index=True)
-            self.keys[own[last]], self.at[own[last]], self.size[own[last]] = fresh[last], new_at[last], new_size[last]
+            # Of several new pieces for one slot, all three arrays must keep the same one.
+            own, last = np.unique((fresh >> np.uint64(64 - _CACHE_BITS)).astype(np.int64), return_index=True)
+            self.keys[own], self.at[own], self.size[own] = fresh[last], new_at[last], new_size[last]
         before = np.concatenate([[0], np.cumsum(size)])
         ids = self.pool[np.repeat(at - before[:-1], size) + np.arange(before[-1])]
         return ids, before[np.searchsorted(stops, offsets, "right")]
 
-    def texts(self, column: pa.Array, wide_space: pa.Array) -> Iterator[np.ndarray]:
+    def texts(self, column: pa.Array) -> Iterator[np.ndarray]:
         """Token ids of each text of a column."""
-        row = 0
         for first, end, data, offsets in text_blocks(column):
+            held = data.tobytes()
+            odd = self.odd.search(held) is not None
             ids, at = self.block(data, offsets)
             for k in range(end - first):
-                if wide_space[row].as_py():
-                    yield np.array(self._encode([column[row].as_py()])[0], np.uint32)
-                else:
-                    yield ids[at[k] : at[k + 1]]
-                row += 1
+                text = held[offsets[k] : offsets[k + 1]] if odd else b""
+                yield self.whole(text) if odd and self.odd.search(text) else ids[at[k] : at[k + 1]]
+
+
+@functools.lru_cache(maxsize=1)
+def piece_encoder(tokenizer_file: str) -> PieceEncoder:
+    """One encoder for all tasks that a Python worker runs, so that known pieces stay known."""
+    return PieceEncoder(tokenizer_file)
 
 
 _INDEX = "{id} {kind}, shard string, part int, record_no long, offset long, n_bytes long, first_token long, n_tokens long"
@@ -161,9 +184,9 @@ def write_token_records(docs: DataFrame, path: str, tokenizer_file: str, end_id:
                 if out is None:
                     store, folder = fs.FileSystem.from_uri(f"{path}/records")
                     store.create_dir(folder, recursive=True)
-                    out, encoder = store.open_output_stream(f"{folder}/{name}"), PieceEncoder(tokenizer_file)
+                    out, encoder = store.open_output_stream(f"{folder}/{name}"), piece_encoder(tokenizer_file)
                 rows = []
-                for ids in encoder.texts(batch.column(1), batch.column(2)):
+                for ids in encoder.texts(batch.column(1)):
                     packed = frame(np.append(ids, end_id).astype("<u4" if encoder.wide else "<u2").tobytes())
                     out.write(packed)
                     rows.append((record, offset, len(packed), token, len(ids) + 1))
@@ -177,8 +200,8 @@ def write_token_records(docs: DataFrame, path: str, tokenizer_file: str, end_id:
             if out is not None:
                 out.close()
 
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    ordered = docs.select(id_col, text.alias("text"), text.rlike(_WIDE_SPACE).alias("wide_space")).orderBy(id_col, "text")
+    # Ranges are cut by id alone: texts would make the range sampling fetch whole documents.
+    ordered = docs.select(id_col, F.coalesce(F.col(text_col), F.lit("")).alias("text")).repartitionByRange(id_col).sortWithinPartitions(id_col, "text")
     ordered.mapInArrow(write, _INDEX.format(id=f"`{id_col}`", kind=kind)).write.parquet(f"{path}/index")
     return docs.sparkSession.read.parquet(f"{path}/index")
 
