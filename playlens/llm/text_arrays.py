@@ -73,30 +73,46 @@ def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span of bytes; spans are in order and don't overlap."""
+    """A 64-bit hash of each span of bytes; both starts and ends are in order."""
     return prefix_hashes(data, starts, ends, [])[0]
 
 
 def prefix_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lengths: list[int]) -> list[np.ndarray]:
     """Hashes of each span of bytes and, for each length, of its first bytes up to that length."""
-    out = [np.empty(len(starts), np.uint64) for _ in range(1 + len(lengths))]
+    return inner_hashes(data, starts, ends, [(starts, ends), *((starts, np.minimum(ends, starts + n)) for n in lengths)])
+
+
+def inner_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, inner: list[tuple[np.ndarray, np.ndarray]]) -> list[np.ndarray]:
+    """Hashes of parts of spans: ``inner`` has pairs of arrays that say where the part of each span begins and ends.
+
+    Starts and ends of the spans themselves are in order; equal bytes have equal hashes wherever they lie.
+    """
+    out = [np.empty(len(starts), np.uint64) for _ in inner]
     first = 0
     while first < len(starts):
         end = max(first + 1, int(np.searchsorted(starts, starts[first] + BLOCK_BYTES)))
         low = starts[first]
         piece = data[low : ends[end - 1]]
-        size = 1 << int(len(piece) + 1).bit_length()
-        power, inverse = _power_tables(size)
+        power, inverse = _power_tables(1 << int(len(piece) + 1).bit_length())
         total = np.zeros(len(piece) + 1, np.uint64)
         np.cumsum((piece.astype(np.uint64) + np.uint64(1)) * power[: len(piece)], out=total[1:])
-        a, b = starts[first:end] - low, ends[first:end] - low
-        before, back = total[a], inverse[a]
-        for k, stop in enumerate([b, *(np.minimum(b, a + n) for n in lengths)]):
-            out[k][first:end] = mix((total[stop] - before) * back + (stop - a).astype(np.uint64))
+        for hashes, (begin, stop) in zip(out, inner):
+            a, b = begin[first:end] - low, stop[first:end] - low
+            hashes[first:end] = mix((total[b] - total[a]) * inverse[a] + (b - a).astype(np.uint64))
         first = end
     return out
 
 
+def one_byte_less(line: bytes) -> tuple[np.uint64, np.ndarray]:
+    """The hash of a text, and its hashes without its first byte, without its second, and so on."""
+    size = len(line)
+    power, inverse = _power_tables(1 << int(size + 1).bit_length())
+    total = np.zeros(size + 1, np.uint64)
+    np.cumsum((np.frombuffer(line, np.uint8).astype(np.uint64) + np.uint64(1)) * power[:size], out=total[1:])
+    rest = total[:-1] + (total[-1] - total[1:]) * inverse[1]
+    return mix(total[-1:] + np.uint64(size))[0], mix(rest + np.uint64(size - 1))
+
+
 def totals(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Sum of ``flags`` within each run between neighbouring ``offsets``; an empty run has 0."""
     run = np.zeros(len(flags) + 1, np.int64)
