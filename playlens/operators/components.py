@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     ``nodes`` has ``id``; ``edges`` has ``src`` and ``dst`` (direction
@@ -23,7 +23,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = nodes.select("id", F.col("id").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    while True:  # labels only fall, so they settle
         offered = both.join(labels.withColumnRenamed("id", "src"), "src").select(F.col("dst").alias("id"), "label")
         merged = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
         # Pointer jumping: follow the label one more step.
@@ -33,5 +33,4 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         changed = new.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old"))
         labels = new
         if changed.isEmpty():
-            break
-    return labels.withColumnRenamed("label", "component")
+            return labels.withColumnRenamed("label", "component")
