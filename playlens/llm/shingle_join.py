@@ -2,7 +2,7 @@
 
 1. Every text becomes the set of its hashed word shingles.  Equal sets are one set from here on.
 2. Sets meet in buckets: a bucket's key is made of three minimum hashes, and a set has ``BANDS`` keys.  Two sets at
-   the threshold of 80 % miss each other in all buckets with a chance of about 1e-10, more similar ones
+   the threshold of 80 % miss each other in all buckets with a chance of about 1e-15, more similar ones
    with less.  In a bucket a signature tree drops all sets whose bitmaps leave no room for the similarity.
 3. Sets that the buckets leave together, directly or over others, form a block.  A block has all texts of its
    sets in one task, where a signature tree finds the real links by exact overlap.
@@ -32,7 +32,7 @@ from playlens.session import materialize
 
 WIDTH = 5
 PERCENT = 80
-BANDS, BAND_ROWS = 32, 3
+BANDS, BAND_ROWS = 48, 3
 BITMAP_BITS = 11  # a bitmap has 2**11 bits
 BUCKET_SETS = 20_000
 BLOCK_SHINGLES = 3_000_000

@@ -82,12 +82,10 @@ class PieceEncoder:
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
-        self.plain = Tokenizer.from_file(tokenizer_file)
-        self.plain.encode_special_tokens = True
-        self.parted = Tokenizer.from_file(tokenizer_file)
-        self.names = {i: x.content for i, x in self.plain.get_added_tokens_decoder().items() if x.special}
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.names = {i: x.content for i, x in self.tokenizer.get_added_tokens_decoder().items() if x.special}
         self.part_id, self.part = next(iter(self.names.items()), (None, None))
-        self.wide = self.plain.get_vocab_size() > 1 << 16
+        self.wide = self.tokenizer.get_vocab_size() > 1 << 16
         self.odd = re.compile(b"|".join([_WIDE_SPACE, *(re.escape(x.encode()) for x in self.names.values())]))
         self._clear()
 
@@ -100,7 +98,8 @@ class PieceEncoder:
 
     def whole(self, text: bytes) -> np.ndarray:
         """Ids of one text, encoded in one go."""
-        return np.array(self.plain.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids, np.uint32)
+        self.tokenizer.encode_special_tokens = True  # their names are ordinary text
+        return np.array(self.tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids, np.uint32)
 
     def _keep(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Encode pieces and append their ids to the pool; where each begins, and how long it is."""
@@ -109,7 +108,8 @@ class PieceEncoder:
             size, flat = np.fromiter(map(len, ids), np.int64, len(ids)), np.concatenate(ids)
         else:
             joined = self.part.encode().join(pieces).decode("utf-8", "replace")
-            flat = np.array(self.parted.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
+            self.tokenizer.encode_special_tokens = False
+            flat = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
             stops = np.append(np.flatnonzero(flat == self.part_id), len(flat))
             size = np.diff(stops, prepend=-1) - 1
             flat = flat[flat != self.part_id]
