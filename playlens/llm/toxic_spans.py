@@ -102,18 +102,23 @@ def marginals(model: ToxicityModel, found: Tokens) -> np.ndarray:
     return both / (1 + both)
 
 
-def _toxic_words(blocks: list[tuple[Tokens, np.ndarray]], toxic_docs: int, clean_docs: int) -> list[np.ndarray]:
-    """For each block, which words of toxic documents have a form that marks such documents."""
-    held = [np.zeros((len(PREFIX_BYTES) + 1, 1 << WEIGHT_BITS)) for _ in range(2)]
-    for found, toxic in blocks:
-        doc = np.repeat(np.arange(len(toxic)), np.diff(found.first))
-        for k, form in enumerate(found.forms):
-            pairs = np.unique((doc << WEIGHT_BITS) | form)
-            of_toxic = toxic[pairs >> WEIGHT_BITS]
-            for label in (0, 1):
-                np.add.at(held[label][k], pairs[of_toxic == label] & ((1 << WEIGHT_BITS) - 1), 1)
-    clean, bad = held
-    base = toxic_docs / (toxic_docs + clean_docs)
+def _toxic_words(blocks: list[tuple[Tokens, np.ndarray]]) -> list[np.ndarray]:
+    """For each block, which words of toxic documents have a form that marks such documents.
+
+    A form counts once for each pair of neighbours that it stands between: copies of a document, however
+    many, don't make its rare words look like a pattern.
+    """
+    clean, bad = np.zeros((2, len(PREFIX_BYTES) + 1, 1 << WEIGHT_BITS))
+    for k in range(len(PREFIX_BYTES) + 1):
+        seen = []
+        for found, toxic in blocks:
+            whole = np.pad(found.forms[0].astype(np.int64), 1)
+            between = (whole[:-2] << WEIGHT_BITS) | whole[2:]
+            seen.append((((found.forms[k].astype(np.int64) << 2 * WEIGHT_BITS) | between) << 1) | np.repeat(toxic, np.diff(found.first)))
+        every = np.unique(np.concatenate(seen))
+        form = every >> (2 * WEIGHT_BITS + 1)
+        clean[k], bad[k] = (np.bincount(form[every & 1 == label], minlength=1 << WEIGHT_BITS) for label in (0, 1))
+    base = bad[0].sum() / (bad[0].sum() + clean[0].sum())
     share = bad / np.maximum(bad + clean, 1)
     with np.errstate(divide="ignore", invalid="ignore"):
         surprise = np.where(bad > 0, bad * np.log(share / base), 0) + np.where(clean > 0, clean * np.log((1 - share) / (1 - base)), 0)
@@ -128,7 +133,7 @@ def fit_toxicity(sample: pa.Table, steps: int = 100, rate: float = 0.3) -> Toxic
     model = ToxicityModel(np.full(1 << WEIGHT_BITS, -10.0, np.float32), np.ones(3))
     if not labels.any() or labels.all():
         return model
-    marked = _toxic_words(blocks, int(labels.sum()), int((labels == 0).sum()))
+    marked = _toxic_words(blocks)
     # Learn from all chains with a toxic word and a tenth of the others; then once more, with all
     # chains in which the first model took a clean word for a toxic one.
     mistaken = [np.zeros(len(toxic), bool) for toxic in marked]
