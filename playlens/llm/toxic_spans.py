@@ -33,6 +33,7 @@ WEIGHT_BITS = 18
 PREFIX_BYTES = [4, 5, 6]
 CHAIN_WORDS = 128
 THRESHOLD = 0.7
+ROWS_PER_LABEL = 3000
 _STOPS = np.frombuffer(b".!?", np.uint8)
 
 
@@ -94,7 +95,7 @@ def messages(odds: np.ndarray, chains: np.ndarray, links: np.ndarray) -> tuple[n
 
 def marginals(model: ToxicityModel, found: Tokens) -> np.ndarray:
     """Probability of each word to be toxic."""
-    if not len(found.starts):
+    if not found.forms.size:
         return np.zeros(0)
     odds = np.exp(np.clip(model.weights[found.forms].sum(axis=0, dtype=np.float64), -40, 40))
     forward, backward = messages(odds, found.chains, model.links)
@@ -129,12 +130,13 @@ def _toxic_words(blocks: list[tuple[Tokens, np.ndarray]]) -> list[np.ndarray]:
 def fit_toxicity(sample: pa.Table, steps: int = 100, rate: float = 0.3) -> ToxicityModel:
     """Fit the field to labelled documents (columns ``text`` and ``label``)."""
     labels = sample["label"].to_numpy().astype(np.int64)
-    blocks = [(tokens(data, offsets), labels[first:end]) for first, end, data, offsets in text_blocks(sample["text"])]
+    none = np.zeros(0, np.int64)  # places of words are of no use here
+    blocks = [(tokens(data, offsets)._replace(starts=none, ends=none), labels[first:end]) for first, end, data, offsets in text_blocks(sample["text"])]
     model = ToxicityModel(np.full(1 << WEIGHT_BITS, -10.0, np.float32), np.ones(3))
     if not labels.any() or labels.all():
         return model
     marked = _toxic_words(blocks)
-    # Learn from all chains with a toxic word and a tenth of the others; then once more, with all
+    # Learn from all chains with a toxic word and a sixth of the others; then once more, with all
     # chains in which the first model took a clean word for a toxic one.
     mistaken = [np.zeros(len(toxic), bool) for toxic in marked]
     for _ in range(2):
@@ -148,7 +150,7 @@ def _fit_chains(blocks: list[tuple[Tokens, np.ndarray, np.ndarray]], steps: int,
     forms, truth, chains, size = [], [], [], 0
     for found, toxic, wanted in blocks:
         length = np.diff(np.append(found.chains, len(toxic)))
-        keep = (np.add.reduceat(toxic | wanted, found.chains, dtype=np.int64) > 0) | (np.arange(len(length)) % 10 == 0)
+        keep = (np.add.reduceat(toxic | wanted, found.chains, dtype=np.int64) > 0) | (np.arange(len(length)) % 6 == 0)
         rows = np.repeat(keep, length)
         forms.append(found.forms[:, rows])
         truth.append(toxic[rows])
@@ -241,7 +243,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 def train_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 3, held_out: int = 1, id_col: str = "doc_id") -> ToxicityModel:
     """Fit a model to the labelled documents outside the held-out fold."""
     known = labels.where(fold(id_col, folds) != held_out).select(id_col, F.col("toxic").alias("label"))
-    return fit_toxicity(sample_labelled(docs, known, id_col=id_col))
+    return fit_toxicity(sample_labelled(docs, known, ROWS_PER_LABEL, by_label=True, id_col=id_col))
 
 
 def toxic_spans_job(spark: SparkSession, root: str) -> DataFrame:
