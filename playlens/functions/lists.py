@@ -13,9 +13,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One quoted member: single- or double-quoted, without escapes.
-_MEMBER = r"""(?:'[^']*'|"[^"]*")"""
-# A whole list literal: brackets around zero or more quoted members separated by commas.
-LIST_LITERAL_PATTERN = r"^\s*\[\s*(?:" + _MEMBER + r"\s*(?:,\s*" + _MEMBER + r"\s*)*)?\]\s*$"
+_MEMBER = r"""(?:'[^']*+'|"[^"]*+")"""
+# A whole list literal: brackets around zero or more quoted members separated by commas.  The
+# possessive repeat never steps back, so a list of any length takes no stack.
+LIST_LITERAL_PATTERN = r"^\s*+\[\s*+(?:" + _MEMBER + r"\s*+(?:,\s*+" + _MEMBER + r"\s*+)*+)?\]\s*+$"
 MEMBER_PATTERN = _MEMBER
 _EDGE_SPACE = r"^\s+|\s+$"
 

@@ -11,11 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playlens import defaults
-from playlens.functions.lists import LIST_LITERAL_PATTERN, MEMBER_PATTERN
 from playlens.operators.filters import scope_games
 from playlens.sources.catalog import load_catalog
 
 
+# List literals as DuckDB's pattern engine, which knows no possessive repeats, takes them.
+_SQL_MEMBER = r"""(?:'[^']*'|"[^"]*")"""
+_SQL_LIST = r"^\s*\[\s*(?:" + _SQL_MEMBER + r"\s*(?:,\s*" + _SQL_MEMBER + r"\s*)*)?\]\s*$"
+
+
 def scoped(spark: SparkSession, root: str) -> DataFrame:
     """Scoped games of the catalogue under ``root``."""
     return scope_games(load_catalog(spark, root))
@@ -31,8 +35,8 @@ def _sql_list(values) -> str:
 
 def _parse(col: str) -> str:
     return (
-        f"CASE WHEN regexp_matches(coalesce({col}, ''), {_sql_text(LIST_LITERAL_PATTERN)}) "
-        f"THEN list_transform(regexp_extract_all({col}, {_sql_text(MEMBER_PATTERN)}), "
+        f"CASE WHEN regexp_matches(coalesce({col}, ''), {_sql_text(_SQL_LIST)}) "
+        f"THEN list_transform(regexp_extract_all({col}, {_sql_text(_SQL_MEMBER)}), "
         f"lambda x: substring(x, 2, length(x) - 2)) ELSE []::VARCHAR[] END"
     )
 

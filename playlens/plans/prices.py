@@ -5,13 +5,14 @@ Prices are kept in the currency the store quoted; nothing is converted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playlens.plans.base import CATALOG_SQL
 from playlens.session import work_path
 from playlens.sources.catalog import load_catalog
-from playlens.sources.prices import latest_quotes, newest_first, parsed_responses, refresh
+from playlens.sources.prices import latest_quotes, newest_first, parse_responses, parsed_responses, refresh
+from playlens.sources.tables import read_table
 
 
 def parse_price_responses_job(spark: SparkSession, root: str) -> DataFrame:
@@ -45,7 +46,9 @@ SELECT * FROM quoted
 
 
 def refreshed_catalog(spark: SparkSession, root: str) -> DataFrame:
-    return refresh(load_catalog(spark, root), latest_quotes(parsed_responses(spark, root)))
+    """The catalogue with the newest quotes; a response that landed twice can't change which one is newest."""
+    responses = parse_responses(read_table(spark, root, "price_responses"), dedupe=False)
+    return refresh(load_catalog(spark, root), latest_quotes(responses))
 
 
 def refresh_prices_job(spark: SparkSession, root: str) -> DataFrame:
@@ -107,3 +110,35 @@ MISSING_PRICE_GAMES_SQL = REFRESH_SQL + """
 SELECT r.app_id, coalesce(per.attempts, 0) AS attempts, per.last_outcome
 FROM refreshed r LEFT JOIN per USING (app_id) WHERE r.price IS NULL
 """
+
+
+def price_history(quotes: DataFrame) -> DataFrame:
+    """Spans of time in which a game's price and currency stayed the same, numbered per game."""
+    order = Window.partitionBy("app_id").orderBy("requested_at", "response_id")
+    offer = F.struct("quote", "currency")
+    # The first quote has none before it; a quote itself is never null, so null means just that.
+    changed = F.lag("quote").over(order).isNull() | ~F.lag(offer).over(order).eqNullSafe(offer)
+    spans = quotes.where(F.col("quote").isNotNull()).withColumn("_new", changed.cast("int"))
+    spans = spans.withColumn("span", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
+    spans = spans.groupBy("app_id", "span").agg(
+        F.min("quote").alias("price"), F.min("currency").alias("currency"), F.min("requested_at").alias("valid_from"),
+        F.count(F.lit(1)).alias("quotes"))
+    following = F.lead("valid_from").over(Window.partitionBy("app_id").orderBy("span"))
+    return spans.select("app_id", "span", "price", "currency", "valid_from", following.alias("valid_to"), "quotes")
+
+
+def price_history_job(spark: SparkSession, root: str) -> DataFrame:
+    return price_history(parsed_responses(spark, root))
+
+
+PRICE_HISTORY_SQL = "WITH base AS (SELECT 1)" + PARSED_SQL + """
+, q AS (SELECT *, lag(quote) OVER w AS before, lag(currency) OVER w AS currency_before FROM quoted
+        WHERE quote IS NOT NULL WINDOW w AS (PARTITION BY app_id ORDER BY requested_at, response_id))
+, s AS (SELECT *, sum((before IS NULL OR before <> quote OR currency_before IS DISTINCT FROM currency)::INT)
+                  OVER (PARTITION BY app_id ORDER BY requested_at, response_id) AS span FROM q)
+, g AS (SELECT app_id, span, min(quote) AS price, min(currency) AS currency, min(requested_at) AS valid_from,
+               count(*) AS quotes FROM s GROUP BY app_id, span)
+SELECT app_id, span::INT AS span, price, currency, valid_from,
+       lead(valid_from) OVER (PARTITION BY app_id ORDER BY span) AS valid_to, quotes
+FROM g
+"""

@@ -198,11 +198,12 @@ def _t_pvalue_frame(spark: SparkSession, rows: DataFrame) -> DataFrame:
     """p-value of the group coefficient of a 0/1 regression: the pooled two-sample t-test."""
     schema = T.StructType([T.StructField("t_fit", T.DoubleType()), T.StructField("p_value", T.DoubleType())])
     data = VectorAssembler(inputCols=["is_a"], outputCol="features").transform(rows)
-    try:
+    groups = rows.groupBy("is_a").agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.var_pop("y"), F.lit(0.0)).alias("var")).collect()  # two rows
+    if len(groups) < 2 or sum(g["n"] for g in groups) < 3 or not any(g["var"] > 0 for g in groups):
+        values = [(None, None)]  # a group is empty, or nothing varies within the groups
+    else:
         model = LinearRegression(featuresCol="features", labelCol="y", solver="normal", regParam=0.0).fit(data)
         values = [(float(model.summary.tValues[0]), float(model.summary.pValues[0]))]
-    except Exception:  # singular design: a group is empty or every value is equal
-        values = [(None, None)]
     return spark.createDataFrame(values, schema)
 
 

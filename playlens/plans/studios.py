@@ -108,6 +108,23 @@ def studio_volume(games: DataFrame, n: int = 15) -> DataFrame:
     return top.crossJoin(distinct).select("rank", "developers", "games", "distinct_developers")  # one-row count
 
 
+def publisher_volume(games: DataFrame, n: int = 15) -> DataFrame:
+    """The publishers with the most games; the whole publishers text is one publisher."""
+    counts = games.where(F.col("publishers").isNotNull()).groupBy("publishers").agg(F.count(F.lit(1)).alias("games"))
+    return top_n_ranked(counts, n, [F.desc("games"), F.asc("publishers")]).select("rank", "publishers", "games")
+
+
+def publisher_volume_job(spark: SparkSession, root: str) -> DataFrame:
+    return publisher_volume(scoped(spark, root))
+
+
+PUBLISHER_VOLUME_SQL = CATALOG_SQL + """
+, c AS (SELECT publishers, count(*) AS games FROM scoped WHERE publishers IS NOT NULL GROUP BY 1)
+SELECT (row_number() OVER (ORDER BY games DESC, publishers))::INT AS rank, publishers, games
+FROM c ORDER BY games DESC, publishers LIMIT 15
+"""
+
+
 def studio_volume_job(spark: SparkSession, root: str) -> DataFrame:
     return studio_volume(scoped(spark, root))
 

@@ -29,13 +29,14 @@ CATALOG_COLUMNS = (
 def first_line_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
     """One row per ``key``: the row with the smallest ``order``.
 
-    ``min`` over a struct led by ``order`` is an aggregate, so each map task
-    keeps one row per key before the shuffle (a hot key costs one row per
-    task, not all its lines), unlike a ranking window over all rows.
+    ``min_by`` is an aggregate, so each map task keeps one row per key before
+    the shuffle (a hot key costs one row per task, not all its lines), unlike
+    a ranking window over all rows.  Each column has an aggregate of its own:
+    those that a job doesn't use are neither read nor shuffled.
     """
     others = [c for c in df.columns if c not in (key, order)]
-    first = F.min(F.struct(F.col(order), *[F.col(c) for c in others])).alias("_first")
-    return df.groupBy(key).agg(first).select(key, *[F.col(f"_first.{c}").alias(c) for c in [order, *others]])
+    first = [F.min_by(c, order).alias(c) for c in others]
+    return df.groupBy(key).agg(F.min(order).alias(order), *first)
 
 
 def decode_catalog(df: DataFrame) -> DataFrame:

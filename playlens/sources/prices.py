@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from playlens.sources.tables import read_table
 
-BODY_SCHEMA = (
-    "map<string, struct<success: boolean, data: struct<is_free: boolean, "
-    "price_overview: struct<final: double, currency: string>>>>"
+ENTRY_SCHEMA = (
+    "struct<success: boolean, data: struct<is_free: boolean, "
+    "price_overview: struct<final: double, currency: string>>>"
 )
 DEFAULT_CURRENCY = "EUR"
 
@@ -26,12 +26,13 @@ def parse_responses(responses: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per response: outcome, quote in major units, and currency.
 
     A response landed twice counts once; ``dedupe=False`` skips that step for
-    callers whose result does not change with repeated rows.
+    callers whose result does not change with repeated rows.  Copies go after
+    parsing, when rows are small.  Only the entry of the requested game is
+    parsed in full, so whatever stands under other keys does no harm.
     """
-    distinct = responses.dropDuplicates(["response_id"]) if dedupe else responses
-    parsed = F.from_json(F.col("body"), BODY_SCHEMA, {"mode": "PERMISSIVE"})
-    entry = F.try_element_at(F.col("_body"), F.col("app_id").cast("string"))
-    staged = distinct.withColumn("_body", parsed).withColumn("_entry", entry)
+    parsed = F.from_json(F.col("body"), "map<string, string>", {"mode": "PERMISSIVE"})
+    entry = F.from_json(F.try_element_at(F.col("_body"), F.col("app_id").cast("string")), ENTRY_SCHEMA, {"mode": "PERMISSIVE"})
+    staged = responses.withColumn("_body", parsed).withColumn("_entry", entry)
     final = F.col("_entry.data.price_overview.final")
     outcome = (
         F.when(F.col("status_code") != 200, "http_error")
@@ -47,8 +48,9 @@ def parse_responses(responses: DataFrame, dedupe: bool = True) -> DataFrame:
         F.col("outcome") == "priced",
         F.coalesce(F.col("_entry.data.price_overview.currency"), F.lit(DEFAULT_CURRENCY)),
     )
-    return staged.select("response_id", "app_id", "requested_at", "outcome", quote.alias("quote"),
-                         currency.alias("currency"))
+    quotes = staged.select("response_id", "app_id", "requested_at", "outcome", quote.alias("quote"),
+                           currency.alias("currency"))
+    return quotes.dropDuplicates(["response_id"]) if dedupe else quotes
 
 
 def newest_first() -> Column:
