@@ -71,7 +71,7 @@ def mixtures(model: LanguageModel, data: np.ndarray, offsets: np.ndarray, steps:
     texts, languages = len(offsets) - 1, len(model.names)
     text, gram, count = gram_counts(data, offsets)
     shares = np.zeros((texts, languages))
-    if not len(text):
+    if not len(text) or not languages:
         return shares
     begin = np.flatnonzero(np.diff(text, prepend=-1))
     rows, total = text[begin], np.add.reduceat(count, begin)

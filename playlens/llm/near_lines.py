@@ -96,7 +96,7 @@ def find_repeated_lines(docs: DataFrame, min_bytes: int = MIN_BYTES, id_col: str
     if wanted.count() <= BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
     # Rows that share an id have lines of equal number; the digest's first one stands for all of them.
-    texts = docs.join(wanted, F.col(id_col).eqNullSafe(F.col("_id"))).select("_id", F.split(text_col, "\n").alias("lines"), F.explode("_wanted").alias("w"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(wanted, F.col("id").eqNullSafe(F.col("_id"))).select("_id", F.split("text", "\n").alias("lines"), F.explode("_wanted").alias("w"))
     texts = texts.select(F.struct(F.col("_id").alias("id"), F.col("w.line").alias("line")).alias("place"), F.col("w.digest").alias("digest"), F.rtrim(F.get("lines", F.col("w.line")), F.lit("\r")).alias("text"))
     texts = materialize(texts.where("text is not null").dropDuplicates(["digest"]), "line_texts")
 
@@ -122,10 +122,10 @@ def find_repeated_lines(docs: DataFrame, min_bytes: int = MIN_BYTES, id_col: str
 def drop_repeated_lines(docs: DataFrame, repeated: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without the lines that ``repeated`` names, with all their columns."""
     gone = repeated.groupBy(F.col(id_col).alias("_id")).agg(F.collect_set("line_no").alias("_gone"))
-    kept = F.array_join(F.filter(F.split(text_col, "\n"), lambda _, k: ~F.array_contains("_gone", k)), "\n")
-    text = F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(kept)
-    joined = docs.join(gone, F.col(id_col).eqNullSafe(F.col("_id")), "left")
-    return joined.select(*[text.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns])
+    kept = F.array_join(F.filter(F.split(docs[text_col], "\n"), lambda _, k: ~F.array_contains(gone["_gone"], k)), "\n")
+    text = F.when(gone["_gone"].isNull(), docs[text_col]).otherwise(kept)
+    joined = docs.join(gone, docs[id_col].eqNullSafe(gone["_id"]), "left")
+    return joined.select(*[text.alias(c) if c == text_col else docs[f"`{c}`"] for c in docs.columns])
 
 
 def repeated_lines_job(spark: SparkSession, root: str) -> DataFrame:

@@ -45,6 +45,8 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, total_
     sources = docs.groupBy(F.col(source_col).alias("_source")).agg(F.count(F.lit(1)).alias("_rows"))
     if weights is None:
         weight = F.pow(F.col("_rows").cast("double"), F.lit(float(tempering)))
+    elif not weights:
+        weight = F.lit(0.0)
     else:
         named = F.create_map(*[F.lit(x) for pair in weights.items() for x in (pair[0], float(pair[1]))])
         weight = F.coalesce(named[F.col("_source")], F.lit(0.0))
@@ -57,13 +59,15 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, total_
     if sums["sources"] <= BROADCAST_SOURCES:
         rates = F.broadcast(rates)
 
-    drawn = F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col))
-    uniform = F.shiftrightunsigned(drawn, 11) / F.lit(float(1 << 53))
-    copies = docs.join(rates, F.col(source_col).eqNullSafe(F.col("_source")), "inner").withColumn("_copies", poisson_count(F.col("_rate"), uniform))
-    spread = copies.where("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    # Packed as a struct, the input's columns can't clash with those added here.
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    source, key, text = (F.col("row").getField(c) for c in (source_col, id_col, text_col))
+    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key, text), 11) / F.lit(float(1 << 53))
+    copies = packed.join(rates, source.eqNullSafe(F.col("_source")), "inner").withColumn("_copies", poisson_count(F.col("_rate"), uniform))
+    spread = copies.where("_copies > 0").select("row", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
     # The place in the mixture is a hash too: its partition by one half, the order in there by the other.
-    place = F.xxhash64(F.lit(seed + 1), F.col(id_col), F.col(text_col), F.col("_copy"))
-    return spread.withColumn("_place", place).repartition(F.col("_place")).sortWithinPartitions("_place").select(*[F.col(f"`{c}`") for c in docs.columns])
+    place = F.xxhash64(F.lit(seed + 1), key, text, F.col("_copy"))
+    return spread.select("row", place.alias("_place")).repartition("_place").sortWithinPartitions("_place").select("row.*")
 
 
 def mix_sources_job(spark: SparkSession, root: str) -> DataFrame:

@@ -107,7 +107,10 @@ class PieceEncoder:
             ids = [self.whole(x) for x in pieces]
             size, flat = np.fromiter(map(len, ids), np.int64, len(ids)), np.concatenate(ids)
         else:
-            joined = self.part.encode().join(pieces).decode("utf-8", "replace")
+            part = self.part.encode()
+            # A piece with the token's name in it belongs to a text that is encoded whole.
+            pieces = [b"" if part in x else x for x in pieces]
+            joined = part.join(pieces).decode("utf-8", "replace")
             self.tokenizer.encode_special_tokens = False
             flat = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
             stops = np.append(np.flatnonzero(flat == self.part_id), len(flat))
