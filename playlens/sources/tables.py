@@ -42,7 +42,10 @@ SHOPPER_PROFILES_SCHEMA = _schema(
     ("shopper_id", _L), ("gender", _S), ("age", _I), ("annual_income_k", _I), ("spending_score", _I),
 )
 
+CATALOG_CSV_SCHEMA = _schema(("record_no", _L), ("record", _S))
+
 SCHEMAS = {
+    "catalog_csv": CATALOG_CSV_SCHEMA,
     "store_export": STORE_EXPORT_SCHEMA,
     "game_profiles": GAME_PROFILES_SCHEMA,
     "price_responses": PRICE_RESPONSES_SCHEMA,
