@@ -139,7 +139,7 @@ def dbscan_points(points: DataFrame, eps: float, min_samples: int, dim: int) ->
         "node", "other").distinct()
     edges = sure.unionByName(checked).select(F.col("node").alias("src"), F.col("other").alias("dst"))
     comps = connected_components(nodes.select(F.col("_node").alias("id")), edges)
-    numbered = running_total(comps.select("component").distinct(), [F.col("component")], None, F.col("component"),
+    numbered = running_total(comps.select("component").distinct(), [F.col("component")], None,
                              rank_col="_rank").select("component", (F.col("_rank") - 1).cast("int").alias("cluster"))
     node_cluster = comps.join(numbered, "component").select(F.col("id").alias("_node"), "cluster")
     core_labels = own.join(node_cluster.withColumnRenamed("_node", "node"), "node").select("pid", "cluster")

@@ -1,12 +1,11 @@
 """Running totals and global ranks without a single-task window.
 
 An unpartitioned window (``Window.orderBy(...)`` with no ``partitionBy``)
-moves every row into one task.  Here the ordered input is cut into value
-ranges: bucket boundaries come from ``percentile_approx`` of the leading sort
-key (a few hundred numbers at most reach the driver), each bucket is ordered
-by a window partitioned on the bucket, and the bucket totals, one row per
-bucket, give each bucket's offset through a broadcast join.  The bucket of a
-row depends only on its value, so every branch of the plan agrees on it.
+moves every row into one task.  Here Spark's range partitioning cuts the rows
+into buckets along the full order, so that equal leading keys are spread too.
+The bucketed rows are written once; each bucket is ordered by a window of its
+own, and the bucket totals, one row per bucket, give each bucket's offset
+through a broadcast join.
 """
 
 from __future__ import annotations
@@ -14,61 +13,42 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playlens.session import materialize
 
-def _bucket_count(df: DataFrame, buckets: int | None) -> int:
-    if buckets:
-        return buckets
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
 
+def range_buckets(df: DataFrame, order: list[Column], buckets: int | None = None) -> DataFrame:
+    """``df`` with its bucket number as ``_bucket``, rising along ``order``.
 
-def range_buckets(df: DataFrame, key: Column, buckets: int | None = None) -> Column:
-    """Bucket number 0..b-1 of ``key`` from approximate quantile boundaries.
-
-    Equal keys always share a bucket; a null key goes to bucket 0.
+    The bounds are sampled, so they may differ each time that Spark plans the
+    rows: the table is written to fix them for everything that reads it.
     """
-    b = _bucket_count(df, buckets)
-    if b <= 1:
-        return F.lit(0)
-    probs = [i / b for i in range(1, b)]
-    row = df.select(F.percentile_approx(key.cast("double"), probs, 10000).alias("q")).first()
-    bounds = sorted(set(v for v in (row["q"] or []) if v is not None))
-    if not bounds:
-        return F.lit(0)
-    k = key.cast("double")
-    expr = F.lit(0)
-    for bnd in bounds:
-        expr = expr + F.when(k > F.lit(bnd), 1).otherwise(0)
-    return F.coalesce(expr, F.lit(0))
+    count = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return materialize(df.repartitionByRange(count, *order).withColumn("_bucket", F.spark_partition_id()), "ordered_rows")
 
 
 def running_total(
     df: DataFrame,
     order: list[Column],
     value: str | None,
-    lead_key: Column,
     out: str = "running",
     rank_col: str | None = None,
     buckets: int | None = None,
 ) -> DataFrame:
     """Add the running sum of ``value`` (and optionally a 1-based rank) in ``order``.
 
-    ``order`` must be a total order; ``lead_key`` is a numeric expression that
-    is non-decreasing along ``order`` (for a descending sort, negate the value).
-    With ``value=None`` only the rank is added.
+    ``order`` must be a total order.  With ``value=None`` only the rank is added.
     """
-    staged = df.withColumn("_bucket", range_buckets(df, lead_key, buckets))
+    staged = range_buckets(df, order, buckets)
     local_w = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cols = {}
     if value is not None:
         cols["_local_sum"] = F.sum(F.col(value)).over(local_w)
     if rank_col is not None:
         cols["_local_rank"] = F.count(F.lit(1)).over(local_w)
-    staged = staged.withColumns(cols)
 
-    aggs = []
+    aggs = [F.count(F.lit(1)).alias("_bucket_rows")]
     if value is not None:
         aggs.append(F.sum(F.col(value)).alias("_bucket_sum"))
-    aggs.append(F.count(F.lit(1)).alias("_bucket_rows"))
     totals = staged.groupBy("_bucket").agg(*aggs)
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     # One row per bucket: this window is bounded by the bucket count.
@@ -77,7 +57,7 @@ def running_total(
         offs["_sum_before"] = F.sum("_bucket_sum").over(before)
     offsets = totals.withColumns(offs).drop("_bucket_sum", "_bucket_rows")
 
-    result = staged.join(F.broadcast(offsets), "_bucket")
+    result = staged.withColumns(cols).join(F.broadcast(offsets), "_bucket")
     new = {}
     if value is not None:
         new[out] = F.col("_local_sum") + F.coalesce(F.col("_sum_before"), F.lit(0).cast(staged.schema[value].dataType))

@@ -7,6 +7,8 @@ in-memory buffer that cannot spill; here values are first counted per
 ``(group, value)`` with map-side partial aggregation, and the ranks come from
 a window over those counts, which sorts with spilling.  A hot group therefore
 costs one sorted pass over its distinct values, never an unbounded buffer.
+Where few groups hold many distinct values, ``spread`` ranks each group in
+many tasks.
 """
 
 from __future__ import annotations
@@ -22,26 +24,33 @@ def _pick(pos_expr, name):
     return F.max(F.when((F.col("_lo") <= pos_expr) & (pos_expr <= F.col("_hi")), F.col("_v"))).alias(name)
 
 
-def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float]) -> DataFrame:
+def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float],
+                    spread: bool = False) -> DataFrame:
     """One row per group of ``keys`` with ``n`` (non-null values) and each quantile.
 
     ``probs`` maps output column names to probabilities in [0, 1].  Groups
     whose values are all null do not appear.  With no keys the result has one
-    row (quantiles null and ``n`` 0 when there is no value).
+    row (quantiles null and ``n`` 0 when there is no value).  ``spread`` suits
+    few groups of near-unique values: it costs a written table of the counts.
     """
     counts = (
         df.where(F.col(value).isNotNull())
         .groupBy(*keys, F.col(value).cast("double").alias("_v"))
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    if keys:
+    if keys and spread:
+        # One running total over all groups, less what lies before each group.  Null keys are equal in a struct.
+        ranked = running_total(counts.withColumn("_g", F.struct(*keys)), [F.col("_g"), F.col("_v")], "_c", out="_all")
+        spans = ranked.groupBy("_g").agg(F.sum("_c").alias("_n"), F.min(F.col("_all") - F.col("_c")).alias("_start"))
+        ranked = ranked.join(spans, "_g").withColumn("_cum", F.col("_all") - F.col("_start"))
+    elif keys:
         w = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         ranked = counts.withColumns({
             "_cum": F.sum("_c").over(w),
             "_n": F.sum("_c").over(Window.partitionBy(*keys)),
         })
     else:
-        ranked = running_total(counts, [F.col("_v")], "_c", F.col("_v"), out="_cum")
+        ranked = running_total(counts, [F.col("_v")], "_c", out="_cum")
         total = counts.agg(F.sum("_c").alias("_n"))
         ranked = ranked.crossJoin(F.broadcast(total))  # one-row total
     ranked = ranked.withColumns({"_lo": F.col("_cum") - F.col("_c"), "_hi": F.col("_cum") - 1})

@@ -14,6 +14,7 @@ driver.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -62,10 +63,24 @@ def _numeric(games: DataFrame) -> DataFrame:
 def _quantiles_by_column(df: DataFrame, cols, probs) -> dict:
     """Exact quantiles of each column, as ``{column: {name: value}}`` (one small row per column)."""
     long = df.select(*[F.col(c).cast("double") for c in cols]).unpivot([], list(cols), "column", "value")
-    rows = exact_quantiles(long, ["column"], "value", probs).collect()
+    rows = exact_quantiles(long, ["column"], "value", probs, spread=True).collect()
     return {r["column"]: {p: r[p] for p in probs} for r in rows}
 
 
+def _flag_quantiles(df: DataFrame, cols, probs) -> dict:
+    """Exact quantiles of 0/1 columns without nulls, from the number of ones in each."""
+    if not cols:
+        return {}
+    row = df.agg(F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(c) for c in cols]).first()
+
+    def at(zeros, p):
+        position = p * (row["_n"] - 1)
+        low, high = float(math.floor(position) >= zeros), float(math.ceil(position) >= zeros)
+        return low + (high - low) * (position - math.floor(position))
+
+    return {c: {name: at(row["_n"] - row[c], p) for name, p in probs.items()} for c in cols}
+
+
 def _vocabulary(games: DataFrame, col: str, n: int) -> list:
     counts = member_counts(games.select(col), col, "member", "occ")
     # At most ``n`` names reach the driver.
@@ -93,7 +108,8 @@ def fit_features(games: DataFrame, top_genres: int = 20, top_tags: int = 30, k:
     wide = imputed.withColumns(flags) if flags else imputed
     columns = list(NUMERIC) + list(flags)
 
-    qs = _quantiles_by_column(wide, columns, {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    quartiles = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+    qs = _quantiles_by_column(imputed, NUMERIC, quartiles) | _flag_quantiles(wide, list(flags), quartiles)
     centres = {c: qs[c]["median"] for c in columns}
     scales = {c: (qs[c]["q3"] - qs[c]["q1"]) or 1.0 for c in columns}
     scaled = wide.select("app_id", "name", *[((F.col(c) - centres[c]) / scales[c]).alias(c) for c in columns])

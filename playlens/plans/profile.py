@@ -83,7 +83,7 @@ def describe_numeric(df: DataFrame, cols=NUMERIC_COLUMNS) -> DataFrame:
     stats = long.groupBy("column_name").agg(
         F.count("value").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"), F.max("value").alias("max"))
-    qs = exact_quantiles(long, ["column_name"], "value", {"q1": 0.25, "median": 0.5, "q3": 0.75}).drop("n")
+    qs = exact_quantiles(long, ["column_name"], "value", {"q1": 0.25, "median": 0.5, "q3": 0.75}, spread=True).drop("n")
     names = df.sparkSession.createDataFrame([(c,) for c in cols], ["column_name"])
     return names.join(stats, "column_name", "left").join(qs, "column_name", "left").select(
         "column_name", "count", "mean", "std", "min", "q1", "median", "q3", "max")
@@ -169,7 +169,7 @@ SELECT (SELECT count(*) FROM store_export) - (SELECT count(*) FROM (SELECT DISTI
 def iqr_outliers(df: DataFrame, cols=NUMERIC_COLUMNS, k: float = 1.5) -> DataFrame:
     """Values outside the interquartile fences of each numeric column."""
     long = _unpivot(df, cols, "double")
-    qs = exact_quantiles(long, ["column_name"], "value", {"q1": 0.25, "q3": 0.75}).drop("n")
+    qs = exact_quantiles(long, ["column_name"], "value", {"q1": 0.25, "q3": 0.75}, spread=True).drop("n")
     iqr = F.col("q3") - F.col("q1")
     fences = qs.select("column_name", "q1", "q3", iqr.alias("iqr"), (F.col("q1") - k * iqr).alias("lower"),
                        (F.col("q3") + k * iqr).alias("upper"))

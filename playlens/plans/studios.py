@@ -228,7 +228,7 @@ def revenue_concentration(games: DataFrame, threshold: float = 80.0) -> DataFram
     revenue = developer_revenue(games)
     total = revenue.agg(F.count(F.lit(1)).alias("developers"), F.sum("revenue").alias("_total"))
     running = running_total(
-        revenue, [F.desc("revenue"), F.asc("developers")], "revenue", -F.col("revenue"), out="_cum")
+        revenue, [F.desc("revenue"), F.asc("developers")], "revenue", out="_cum")
     within = running.crossJoin(F.broadcast(total)).agg(  # one-row total
         F.count_if(pct("_cum", "_total") <= threshold).alias("devs_to_80"))
     top_ten = top_n(revenue, 10, [F.desc("revenue"), F.asc("developers")]).agg(

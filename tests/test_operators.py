@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from playlens.functions.lists import ordered_pairs, parse_list_literal, split_comma_list
 from playlens.operators.components import connected_components
 from playlens.operators.neighbours import collapse_vectors, knn_candidates
-from playlens.operators.prefix import running_total
+from playlens.operators.prefix import range_buckets, running_total
 from playlens.operators.quantiles import approx_quantiles, exact_quantiles
 from playlens.operators.relational import sample_n
 from playlens.plans.clustering import dbscan, k_distance
@@ -44,13 +44,14 @@ def _np_quantile(values, p):
     return float(np.quantile(np.array(values, dtype=float), p, method="linear"))
 
 
-def test_exact_quantiles_with_hot_group(spark):
+@pytest.mark.parametrize("spread", [False, True])
+def test_exact_quantiles_with_hot_group(spark, spread):
     rng = random.Random(7)
     rows = [("hot", float(rng.randint(0, 50))) for _ in range(3000)]
     rows += [(f"g{i % 7}", rng.random() * 100) for i in range(1500)]
-    rows += [("g1", None), ("solo", 5.0)]
+    rows += [("g1", None), ("solo", 5.0), (None, 2.0), (None, 4.0)]
     df = spark.createDataFrame(rows, "g string, v double").repartition(5)
-    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", {"q1": 0.25, "med": 0.5, "q3": 0.75}).collect()}
+    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", {"q1": 0.25, "med": 0.5, "q3": 0.75}, spread).collect()}
     for g in {r[0] for r in rows}:
         vals = [v for k, v in rows if k == g and v is not None]
         assert got[g]["n"] == len(vals)
@@ -83,7 +84,7 @@ def test_running_total_matches_sorted_cumsum(spark):
     rng = random.Random(11)
     rows = [(i, float(rng.choice([0, 0, 0, 1, 2, 5, 10, 100]))) for i in range(2000)]
     df = spark.createDataFrame(rows, "id long, v double").repartition(6)
-    out = running_total(df, [F.desc("v"), F.asc("id")], "v", -F.col("v"), out="cum", rank_col="rank", buckets=5)
+    out = running_total(df, [F.desc("v"), F.asc("id")], "v", out="cum", rank_col="rank", buckets=5)
     got = sorted((r["rank"], r["id"], r["cum"]) for r in out.collect())
     expected, cum = [], 0.0
     for rank, (i, v) in enumerate(sorted(rows, key=lambda x: (-x[1], x[0])), start=1):
@@ -93,6 +94,12 @@ def test_running_total_matches_sorted_cumsum(spark):
     assert all(math.isclose(x[2], y[2]) for x, y in zip(got, expected))
 
 
+def test_equal_keys_are_spread_over_buckets(spark):
+    df = spark.range(20_000).withColumn("v", F.when(F.col("id") % 10 > 0, 0.0).otherwise(F.col("id").cast("double")))
+    sizes = [r["count"] for r in range_buckets(df, [F.desc("v"), F.asc("id")], 16).groupBy("_bucket").count().collect()]
+    assert len(sizes) == 16 and max(sizes) < 4_000
+
+
 def test_sample_is_exact_size_and_independent_of_partitioning(spark):
     df = spark.range(0, 5000).withColumnRenamed("id", "app_id")
     a = {r[0] for r in sample_n(df.repartition(3), "app_id", 200).collect()}
