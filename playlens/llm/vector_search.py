@@ -8,7 +8,8 @@ lower bound can't be among the k nearest; the cosines of all others are computed
 precision from the original vectors, and the best k of each tile are merged with those of the others.
 
 Cases: vectors that are null, zero, or hold null or non-finite numbers take no part, nor do those of another length than the
-queries'; equal cosines go to the smaller id; with fewer than k candidates all are returned.
+queries'; equal cosines go to the smaller id; with fewer than k candidates all are returned; rows equal in id and
+vector count once.
 """
 
 from __future__ import annotations
@@ -80,11 +81,24 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, nearest: int = NEAREST
     others = usable.select(F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("row"), F.pmod(spread, F.lit(blocks)).cast("int").alias("col"), "id", "vector")
 
     def matrix(table: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-        """Ids and vectors by length of vector."""
+        """Ids and vectors by length of vector; copies of a row lie in the same block, and one of them is kept."""
         column = table["vector"].combine_chunks()
         size, ids, flat = np.diff(column.offsets.to_numpy()), table["id"].to_numpy(), column.flatten().to_numpy()
         place = np.repeat(size, size)
-        return {int(n): (ids[size == n], flat[place == n].reshape(-1, n)) for n in np.unique(size)}
+        found = {}
+        for n in np.unique(size).tolist():
+            own, vectors = ids[size == n], flat[place == n].reshape(-1, n)
+            order = np.argsort(own, kind="stable")
+            again = np.flatnonzero(own[order][1:] == own[order][:-1])
+            if len(again):  # ids repeat: look at their vectors too
+                shared = np.flatnonzero(np.isin(own, own[order][again]))
+                _, first = np.unique(np.column_stack([own[shared].view(np.float64), vectors[shared]]).view(np.uint64), axis=0, return_index=True)
+                kept = np.ones(len(own), bool)
+                kept[shared] = False
+                kept[shared[first]] = True
+                own, vectors = own[kept], vectors[kept]
+            found[n] = own, vectors
+        return found
 
     def tile(left: pa.Table, right: pa.Table) -> pa.Table:
         rows: list[tuple] = []

@@ -163,7 +163,7 @@ def test_nearest_vectors_match_brute_force(spark):
     x[7] = x[3]  # ties
     rows = [(k, [float(v) for v in row]) for k, row in enumerate(x)]
     odd = [(900, None), (901, [0.0] * 12), (902, [float("nan")] * 12), (903, [None] * 12), (904, [1.0, 2.0]), (905, [float("inf")] * 12)]
-    table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>")
+    table = spark.createDataFrame(rows + odd + rows[:40], "vec_id long, embedding array<float>")  # the first rows repeat
     found = vector_search.nearest_vectors(table, F.col("vec_id") % 10 == 0, query_block=7, candidate_block=40).orderBy("query_id", "rank").collect()
     unit = x.astype(float) / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
     for q in range(0, 300, 10):
