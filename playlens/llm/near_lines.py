@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlens.llm.text_arrays import inner_hashes, mix, one_byte_less, text_blocks
+from playlens.llm.text_arrays import inner_hashes, mix, one_byte_less, span_hashes, text_blocks
 from playlens.session import materialize
 
 MIN_BYTES = 20
@@ -95,10 +95,18 @@ def find_repeated_lines(docs: DataFrame, min_bytes: int = MIN_BYTES, id_col: str
     wanted = materialize(wanted, "line_texts")
     if wanted.count() <= BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
-    # Rows that share an id have lines of equal number; the digest's first one stands for all of them.
+
+    def as_known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows that share an id have lines of equal number: keep the text that its digest belongs to."""
+        for batch in batches:
+            hashes = [span_hashes(data, offsets[:-1], offsets[1:]) for _, _, data, offsets in text_blocks(batch.column(2))]
+            if hashes:
+                yield batch.filter(pa.array(np.concatenate(hashes).view(np.int64) == batch.column(1).to_numpy()))
+
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(wanted, F.col("id").eqNullSafe(F.col("_id"))).select("_id", F.split("text", "\n").alias("lines"), F.explode("_wanted").alias("w"))
-    texts = texts.select(F.struct(F.col("_id").alias("id"), F.col("w.line").alias("line")).alias("place"), F.col("w.digest").alias("digest"), F.rtrim(F.get("lines", F.col("w.line")), F.lit("\r")).alias("text"))
-    texts = materialize(texts.where("text is not null").dropDuplicates(["digest"]), "line_texts")
+    texts = texts.select(F.struct(F.col("_id").alias("id"), F.col("w.line").alias("line")).alias("place"), F.col("w.digest").alias("digest"), F.get("lines", F.col("w.line")).alias("text"))
+    texts = texts.withColumn("text", F.when(F.endswith("text", F.lit("\r")), F.col("text").substr(F.lit(1), F.length("text") - 1)).otherwise(F.col("text")))
+    texts = materialize(texts.where("text is not null").mapInArrow(as_known, texts.schema).dropDuplicates(["digest"]), "line_texts")
 
     def vary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -154,6 +154,9 @@ def test_repeated_lines_match_brute_force(spark, docs, none):
     assert {(r["doc_id"], r["line_no"]) for r in repeated.collect()} == expected
     cleaned = {r["doc_id"]: r["text"] for r in near_lines.drop_repeated_lines(frame, repeated).collect()}
     assert cleaned == {d: "\n".join(line for k, line in enumerate(t.split("\n")) if (d, k) not in expected) for d, t in enumerate(texts)}
+    first = lines[0] + "x" * near_lines.MIN_BYTES
+    shared = spark.createDataFrame([(1, prose(draw, 9)), (1, first + "\r\r"), (1, prose(draw, 9)), (2, "y" + first + "\r\r")], "doc_id long, text string")
+    assert [(r["doc_id"], r["kept_doc_id"], r["equal"]) for r in near_lines.find_repeated_lines(shared).collect()] == [(2, 1, False)]
     assert near_lines.find_repeated_lines(docs).count() > 0 and near_lines.find_repeated_lines(none).count() == 0
 
 
