@@ -1,16 +1,20 @@
 """Passages that repeat across a corpus, by content-defined chunks and their digests.
 
 A gear hash rolls over the text: each step shifts it by one bit and adds a random number of the next
-byte, so its high bits depend on the last 32 bytes only.  Where they are zero, the text may be cut.
-A chunk reaches from one such place to the first one at least ``MIN_BYTES`` further on.  Places depend on nothing but
-the 32 bytes before them, so inserted text shifts no chunk: copies of a passage share their chunks
-from about the 32nd byte on.  Chunks overlap, since each place starts one; a passage is the union of chunks.
+byte, so its high bits depend on the last 32 bytes only.  Where it is the smallest of ``WINDOW`` neighbouring hashes,
+the text may be cut; it may also be cut at its start and end.  A chunk reaches from one such place to the first one
+at least ``MIN_BYTES`` further on.  Chunks overlap, since each place starts one; a passage is the union of chunks.
+
+Places depend on the bytes around them only, so inserted text shifts no chunk.  Every window has a place,
+so copies of a passage of 94 + 3 * ``WINDOW`` bytes always share a chunk, and shorter ones mostly do.  What they share begins
+and ends up to about 80 bytes inside the passage.  Copies of a whole text share all of it.
 
 Chunks with equal digests are copies.  The first (by document id, then place) is kept, the others are
 reported, joined up where they touch.
 
-Cases: null and empty texts, and texts shorter than a chunk, have no passage; a passage repeated in its
-own document counts too; rows equal in id and text count once; an empty table gives an empty result.
+Cases: null and empty texts have no passage; a text shorter than a chunk is one chunk, so it repeats only as
+a whole; a passage repeated in its own document counts too; rows equal in id and text count once; an empty
+table gives an empty result.
 """
 
 from __future__ import annotations
@@ -25,30 +29,57 @@ from pyspark.sql import functions as F
 from playlens.llm.text_arrays import span_hashes, text_blocks
 
 MIN_BYTES = 64
-CUT_BITS = 5  # one place in 32
+WINDOW = 48  # about one place in 24 bytes
 _GEAR = np.random.default_rng(2024).integers(0, 1 << 32, 256, dtype=np.uint32)
 
 
-def cut_places(data: np.ndarray, bits: int = CUT_BITS) -> np.ndarray:
-    """Places where the gear hash of the 32 bytes before them has ``bits`` leading zeros."""
+def _least(x: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of each ``width`` neighbouring values."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        x = np.minimum(x[:-step], x[step:])
+        done += step
+    return x
+
+
+def cut_places(data: np.ndarray, offsets: np.ndarray, window: int = WINDOW) -> np.ndarray:
+    """Places within texts where the gear hash of the 32 bytes before them is the smallest of a window."""
+    if len(data) < window:
+        return np.zeros(0, np.int64)
     rolled = _GEAR[data]
     for shift in (1, 2, 4, 8, 16):  # the hash of twice as many bytes from two neighbouring ones
         wider = rolled.copy()
         wider[shift:] += rolled[:-shift] << np.uint32(shift)
         rolled = wider
-    return np.flatnonzero(rolled < np.uint32(1 << (32 - bits))) + 1
+    # A window counts if it and the 32 bytes before its first place lie in one text.
+    least = _least(rolled, window)
+    whole = np.zeros(len(least) + 1, np.int32)
+    first, end = offsets[:-1] + 31, offsets[1:] - window + 1
+    some = end > first
+    whole[first[some]] += 1
+    whole[end[some]] -= 1
+    # Inverted, so that the largest minimum over all windows of a place is a smallest value, and 0 stands for no window.
+    most = np.full(len(data) + window - 1, ~np.uint32(0))
+    most[window - 1 : len(data)] = np.where(np.cumsum(whole[:-1]) > 0, ~least, ~np.uint32(0))
+    return np.flatnonzero((~_least(most, window) == rolled) & (rolled > 0)) + 1
 
 
 def chunks(data: np.ndarray, offsets: np.ndarray, min_bytes: int = MIN_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Text, start, length and digest of all chunks of a block of texts."""
-    places = cut_places(data)
-    text = np.searchsorted(offsets, places, "left") - 1
-    inside = places - offsets[text] >= 32  # else the hash has seen the text before
-    places, text = places[inside], text[inside]
+    places = np.unique(np.concatenate([offsets, cut_places(data, offsets)]))
+    text = np.searchsorted(offsets, places, "right") - 1
+    after = offsets[np.minimum(text + 1, len(offsets) - 1)]
     stop = np.searchsorted(places, places + min_bytes)
-    whole = stop < len(places)
-    whole[whole] = text[stop[whole]] == text[whole]
-    start, end, text = places[whole], places[stop[whole]], text[whole]
+    end = np.minimum(np.append(places, len(data))[stop], after)
+    whole = (end - places >= min_bytes) | ((places == offsets[text]) & (end > places))
+    start, end, text, after = places[whole], end[whole], text[whole], after[whole]
+    # The last chunk of a text comes a second time if it stops short of the text's end, and then reaches it.
+    last = np.append(text[1:] != text[:-1], True)[: len(text)]
+    rows = np.repeat(np.arange(len(text)), 1 + (last & (end < after)))
+    start, end, text, after = start[rows], end[rows], text[rows], after[rows]
+    last = np.append(text[1:] != text[:-1], True)[: len(text)]
+    end[last] = after[last]
     return text, start - offsets[text], end - start, span_hashes(data, start, end)
 
 

@@ -130,6 +130,19 @@ def test_repeated_passages_survive_insertions(spark, docs, none):
     assert repeated_passages.find_repeated_passages(docs).count() > 0 and repeated_passages.find_repeated_passages(none).count() == 0
 
 
+def test_copies_of_whole_texts_and_of_fifty_words_are_found(spark):
+    draw = random.Random(12)
+    texts = [prose(draw, n) for n in (1, 5, 12, 20, 25, 30, 35, 40, 45, 50, 90, 400)]
+    rows = [(k, t) for k, t in enumerate([*texts, *texts])]
+    found = repeated_passages.find_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["start"], r["end"], r["first_doc_id"]) for r in found} == {(k + len(texts), 0, len(t), k) for k, t in enumerate(texts)}
+    for _ in range(3000):
+        passage = prose(draw, 50)
+        both = [(prose(draw, 20) + " " + passage + " " + prose(draw, 20)).encode() for _ in range(2)]
+        text, _, _, digest = repeated_passages.chunks(np.frombuffer(b"".join(both), np.uint8), np.array([0, len(both[0]), len(both[0]) + len(both[1])]))
+        assert len(np.intersect1d(digest[text == 0], digest[text == 1]))
+
+
 def test_repeated_lines_match_brute_force(spark, docs, none):
     draw = random.Random(9)
     lines = [prose(draw, 8, "ab") for _ in range(12)]
