@@ -38,18 +38,20 @@ class LanguageModel(NamedTuple):
 def gram_counts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text, trigram and count of all trigrams that occur in a block of texts.
 
-    A trigram never reaches into the next text; digits, signs and white space all count as one
-    byte, as they say little about the language.
+    Each text has a blank put before and after it, so a single letter has a trigram too, and none reaches
+    into the next text.  Digits, signs and white space all count as one byte, as they say little about the language.
     """
-    if len(data) < 3:
-        none = np.zeros(0, np.int64)
-        return none, none, none
-    low = lower_ascii(data).astype(np.uint32)
+    texts = np.arange(len(offsets) - 1)
+    wide = offsets + 2 * np.arange(len(offsets))
+    own = np.ones(wide[-1], bool)
+    own[wide[:-1]] = own[wide[1:] - 1] = False
+    low = np.full(len(own), 32, np.uint32)
+    low[own] = lower_ascii(data)
     low[(low < 97) | ((low > 122) & (low < 128))] = 32
     slot = (((low[:-2] << 16 | low[1:-1] << 8 | low[2:]) * np.uint32(0x9E3779B1)) >> np.uint32(32 - GRAM_BITS)).astype(np.int64)
-    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    text = np.repeat(texts, np.diff(wide))
     whole = text[:-2] == text[2:]
-    counts = np.bincount((text[:-2][whole] << GRAM_BITS) | slot[whole], minlength=(len(offsets) - 1) << GRAM_BITS)
+    counts = np.bincount((text[:-2][whole] << GRAM_BITS) | slot[whole], minlength=len(texts) << GRAM_BITS)
     used = np.flatnonzero(counts)
     return used >> GRAM_BITS, used & ((1 << GRAM_BITS) - 1), counts[used]
 
@@ -67,7 +69,7 @@ def fit_languages(sample: pa.Table, smoothing: float = 0.5) -> LanguageModel:
 
 
 def mixtures(model: LanguageModel, data: np.ndarray, offsets: np.ndarray, steps: int = 12, penalty: float = 3.0) -> np.ndarray:
-    """Share of each language in each text of a block; all 0 for a text without trigrams."""
+    """Share of each language in each text of a block; all 0 for an empty text."""
     texts, languages = len(offsets) - 1, len(model.names)
     text, gram, count = gram_counts(data, offsets)
     shares = np.zeros((texts, languages))

@@ -6,6 +6,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -228,3 +229,16 @@ def test_classifiers_on_held_out_rows(spark, docs, none):
         assert language_mixture.identify_languages(frame, model).count() == rows
         assert language_mixture.train_languages(none).names == []
     assert language_mixture.identify_languages(docs, language_mixture.train_languages(none)).where("lang_pred = 'und'").count() == docs.count()
+
+
+def made_up_languages(alphabets):
+    draw = random.Random(13)
+    rows = [(prose(draw, 200, letters) + " " + " ".join(letters), letters) for letters in alphabets for _ in range(10)]
+    return language_mixture.fit_languages(pa.table({"text": [r[0] for r in rows], "label": [r[1] for r in rows]}))
+
+
+def test_a_single_letter_has_a_language(spark):
+    model = made_up_languages(["aeiorst", "bdgkuzm"])
+    texts = spark.createDataFrame([(1, "A."), (2, "k"), (3, "é"), (4, "."), (5, "")], "doc_id long, text string")
+    found = {r["doc_id"]: r["lang_pred"] for r in language_mixture.identify_languages(texts, model).collect()}
+    assert found.pop(3) in model.names and found == {1: "aeiorst", 2: "bdgkuzm", 4: "und", 5: "und"}
