@@ -3,8 +3,8 @@
 Each language is a distribution over hashed byte trigrams, learned from labelled documents.  A text is
 taken as a mixture of such distributions.  Expectation-maximisation splits every trigram
 among the languages by their likelihoods and shares, then takes the split counts as new shares, until
-they settle.  Texts are fitted with one language, the best two, the best three and so on; each
-further language must raise the log-likelihood by more than a penalty that grows with the text.
+they settle.  A text starts with the one language that fits it best.  Then the language that adds most to the
+log-likelihood of the mixture so far joins it, as long as it adds more than a penalty that grows with the text.
 
 Cases: null texts and texts without a letter are ``und`` with score 0; labels that are null teach
 nothing; without any labelled row every text is ``und``; an empty table gives an empty result.
@@ -25,7 +25,7 @@ from playlens.llm.training_rows import fold, sample_labelled
 
 GRAM_BITS = 13
 UNKNOWN = "und"
-MOST_LANGUAGES = 4
+TRIED_SHARES = (1 / 32, 1 / 8, 1 / 2)
 
 
 class LanguageModel(NamedTuple):
@@ -76,26 +76,52 @@ def mixtures(model: LanguageModel, data: np.ndarray, offsets: np.ndarray, steps:
     if not len(text) or not languages:
         return shares
     begin = np.flatnonzero(np.diff(text, prepend=-1))
-    rows, total = text[begin], np.add.reduceat(count, begin)
-    back = np.repeat(np.arange(len(rows)), np.diff(np.append(begin, len(text))))
-    chance = model.likelihood[:, gram]
-    single = np.stack([np.add.reduceat(count * np.log(x), begin) for x in chance], axis=1)
-    order = np.argsort(-single, axis=1, kind="stable")
-    best = np.take_along_axis(single, order[:, :1], axis=1)[:, 0]
-    chosen = np.zeros((len(rows), languages))
-    chosen[np.arange(len(rows)), order[:, 0]] = 1
-    for size in range(2, min(languages, MOST_LANGUAGES) + 1):
-        share = np.zeros((len(rows), languages), np.float32)
-        np.put_along_axis(share, order[:, :size], np.float32(1 / size), axis=1)
+    rows = text[begin]
+    fit = np.stack([np.add.reduceat(count * np.log(x[gram]), begin) for x in model.likelihood], axis=1)
+    chosen = fit.argmax(axis=1)[:, None]  # the languages of each text's mixture, and their shares
+    share = np.ones((len(rows), 1), np.float32)
+    shares[rows, chosen[:, 0]] = 1
+    mixed = model.likelihood[np.repeat(chosen[:, 0], np.diff(np.append(begin, len(gram)))), gram]
+
+    def keep(some: np.ndarray) -> None:
+        nonlocal rows, chosen, share, begin, gram, count, mixed
+        size = np.diff(np.append(begin, len(gram)))
+        inside = np.repeat(some, size)
+        gram, count, mixed = gram[inside], count[inside], mixed[inside]
+        rows, chosen, share = rows[some], chosen[some], share[some]
+        begin = np.cumsum(size[some]) - size[some]
+
+    while len(rows) and chosen.shape[1] < languages:
+        # Overlapping trigrams repeat each letter three times, so a third of the gain is evidence.
+        total = np.add.reduceat(count, begin)
+        needed = 3 * penalty * np.log(total + 1)
+        # The logarithm is concave: no mixture at all gains more than the steepest slope towards a language.
+        weight = count / mixed
+        slope = np.max([np.add.reduceat(weight * x[gram], begin) for x in model.likelihood], axis=0) - total
+        keep(slope > needed)
+        if not len(rows):
+            break
+        total, needed = total[slope > needed], needed[slope > needed]
+        gain = np.full((len(TRIED_SHARES), len(rows), languages), -np.inf)
+        for k, x in enumerate(model.likelihood):
+            ratio = x[gram] / mixed - 1
+            for j, tried in enumerate(TRIED_SHARES):
+                gain[j, :, k] = np.add.reduceat(count * np.log1p(np.float32(tried) * ratio), begin)
+        np.put_along_axis(gain, np.broadcast_to(chosen, (len(TRIED_SHARES), *chosen.shape)), -np.inf, axis=2)
+        new = gain.max(axis=0).argmax(axis=1)
+        first = np.array(TRIED_SHARES, np.float32)[gain[:, np.arange(len(rows)), new].argmax(axis=0)][:, None]
+        chosen, share = np.append(chosen, new[:, None], axis=1), np.append(share * (1 - first), first, axis=1)
+        back = np.repeat(np.arange(len(rows)), np.diff(np.append(begin, len(gram))))
+        chance = np.stack([model.likelihood[x[back], gram] for x in chosen.T])
         for _ in range(steps):
             spread = share[back].T * chance
             spread *= count / spread.sum(axis=0)
             share = (np.stack([np.add.reduceat(x, begin) for x in spread], axis=1) / total[:, None]).astype(np.float32)
-        reached = np.add.reduceat(count * np.log((share[back].T * chance).sum(axis=0)), begin)
-        # Overlapping trigrams repeat each letter three times, so a third of the gain is evidence.
-        better = (reached - best) / 3 > penalty * np.log(total + 1)
-        chosen[better], best = share[better], np.where(better, reached, best)
-    shares[rows] = chosen
+        before, mixed = mixed, (share[back].T * chance).sum(axis=0)
+        better = np.add.reduceat(count * np.log(mixed / before), begin) > needed
+        keep(better)
+        shares[rows] = 0
+        shares[rows[:, None], chosen] = share
     return shares
 
 

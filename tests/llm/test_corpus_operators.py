@@ -242,3 +242,13 @@ def test_a_single_letter_has_a_language(spark):
     texts = spark.createDataFrame([(1, "A."), (2, "k"), (3, "é"), (4, "."), (5, "")], "doc_id long, text string")
     found = {r["doc_id"]: r["lang_pred"] for r in language_mixture.identify_languages(texts, model).collect()}
     assert found.pop(3) in model.names and found == {1: "aeiorst", 2: "bdgkuzm", 4: "und", 5: "und"}
+
+
+def test_a_mixture_can_have_all_languages():
+    alphabets = ["aeiorst", "aeiorsl", "aeiorsn", "aeiorsd", "bdgkuzm", "fhjpqvw", "cxyzgpu"]
+    model, draw = made_up_languages(alphabets), random.Random(14)
+    texts = [" ".join(prose(draw, 400, letters) for letters in alphabets), prose(draw, 900, alphabets[0]) + " " + prose(draw, 100, alphabets[4]), prose(draw, 50, alphabets[5])]
+    every, minor, single = language_mixture.mixtures(model, np.frombuffer("".join(texts).encode(), np.uint8), np.cumsum([0, *map(len, texts)]))
+    assert every.min() > 0.08
+    assert abs(minor[model.names.index("bdgkuzm")] - 0.1) < 0.02 and minor[model.names.index("aeiorst")] > 0.85
+    assert single[model.names.index("fhjpqvw")] == 1 == single.sum()
