@@ -25,6 +25,7 @@ from playlens.llm.training_rows import fold, sample_labelled
 
 GRAM_BITS = 13
 UNKNOWN = "und"
+ROWS_PER_LANGUAGE = 2000
 TRIED_SHARES = (1 / 32, 1 / 8, 1 / 2)
 
 
@@ -150,7 +151,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
 def train_languages(docs: DataFrame, folds: int = 4, held_out: int = 2, id_col: str = "doc_id", lang_col: str = "lang") -> LanguageModel:
     """Fit a model to the documents that name their language, outside the held-out fold."""
     known = docs.where(fold(id_col, folds) != held_out).select(id_col, F.col(lang_col).alias("label"))
-    return fit_languages(sample_labelled(docs, known, id_col=id_col))
+    return fit_languages(sample_labelled(docs, known, ROWS_PER_LANGUAGE, by_label=True, id_col=id_col))
 
 
 def language_mixture_job(spark: SparkSession, root: str) -> DataFrame:

@@ -252,3 +252,9 @@ def test_a_mixture_can_have_all_languages():
     assert every.min() > 0.08
     assert abs(minor[model.names.index("bdgkuzm")] - 0.1) < 0.02 and minor[model.names.index("aeiorst")] > 0.85
     assert single[model.names.index("fhjpqvw")] == 1 == single.sum()
+
+
+def test_a_rare_language_is_learned(spark):
+    rare = F.col("id") % 10_000 == 7
+    table = spark.range(60_000).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text"), F.when(rare, F.concat(F.lit("rare"), "id")).otherwise("common").alias("lang"))
+    assert language_mixture.train_languages(table, held_out=-1).names == sorted(["common", *(f"rare{k}" for k in range(7, 60_000, 10_000))])
