@@ -1,12 +1,12 @@
-"""Lines that repeat across a corpus, exactly or with one changed, added or missing byte.
+"""Lines that repeat across a corpus, exactly or with one changed, added or missing character.
 
 Two lines are within one edit if and only if
 
-* leaving out the same byte of both gives the same text (one byte differs), or
-* leaving out some byte of the longer one gives the shorter one.
+* leaving out the same character of both gives the same text (one character differs), or
+* leaving out some character of the longer one gives the shorter one.
 
-Each line therefore stands for its deletion neighbourhood: itself and all its variants with one byte less, as hashed
-keys; equal keys meet in a join.  A line of n bytes has n variants, too many for every line of a
+Each line therefore stands for its deletion neighbourhood: itself and all its variants with one character less, as hashed
+keys; equal keys meet in a join.  A line of n characters has n variants, too many for every line of a
 corpus, so lines are sifted first: within one edit, either the first or the second half stays
 as it is.  Only lines that share a half with another line of fitting length get variants.
 
@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlens.llm.text_arrays import inner_hashes, mix, one_byte_less, span_hashes, text_blocks
+from playlens.llm.text_arrays import character_starts, inner_hashes, mix, one_character_less, span_hashes, text_blocks
 from playlens.session import materialize
 
 MIN_BYTES = 20
@@ -50,12 +50,16 @@ def line_places(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 
 def line_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The digest of each line, and four keys: its halves as the shorter line of a pair, and as the longer one."""
+    begins = character_starts(data)
+    place = np.append(np.flatnonzero(begins), len(data))  # of each character
+    run = np.concatenate([[0], np.cumsum(begins, dtype=np.int64)])
+    first, last = run[starts], run[ends]
     parts = [(starts, ends)]
     for less in (0, 1):
-        size = np.maximum(ends - starts - less, 0)
-        parts += [(starts, starts + size // 2), (ends - (size - size // 2), ends)]
+        size = np.maximum(last - first - less, 0)
+        parts += [(starts, place[first + size // 2]), (place[last - (size - size // 2)], ends)]
     digest, *halves = inner_hashes(data, starts, ends, parts)
-    size = (ends - starts).astype(np.uint64)
+    size = (last - first).astype(np.uint64)
     salts = [size * np.uint64(2), size * np.uint64(2) + np.uint64(1), (size - np.uint64(1)) * np.uint64(2), (size - np.uint64(1)) * np.uint64(2) + np.uint64(1)]
     return digest, np.stack([mix(half + mix(salt)) for half, salt in zip(halves, salts)], axis=1)
 
@@ -64,10 +68,10 @@ def neighbourhood(line: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Keys of a line's deletion neighbourhood and their sides.
 
     Side 0 is the line itself, to meet a longer line's side 1, its variants; side 2 are the variants
-    with the place of the missing byte, to meet their like.
+    with the place of the missing character, to meet their like.
     """
-    whole, less = one_byte_less(line)
-    placed = mix(less + mix(np.arange(1, len(line) + 1, dtype=np.uint64)))
+    whole, less = one_character_less(line)
+    placed = mix(less + mix(np.arange(1, len(less) + 1, dtype=np.uint64)))
     variants = np.unique(less)
     return np.concatenate([[whole], variants, placed]), np.repeat([0, 1, 2], [1, len(variants), len(placed)])
 

@@ -103,14 +103,21 @@ def inner_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, inner:
     return out
 
 
-def one_byte_less(line: bytes) -> tuple[np.uint64, np.ndarray]:
-    """The hash of a text, and its hashes without its first byte, without its second, and so on."""
-    size = len(line)
+def character_starts(data: np.ndarray) -> np.ndarray:
+    """Whether each byte of UTF-8 text begins a character."""
+    return (data & 0xC0) != 0x80
+
+
+def one_character_less(line: bytes) -> tuple[np.uint64, np.ndarray]:
+    """The hash of a text, and its hashes without its first character, without its second, and so on."""
+    size, data = len(line), np.frombuffer(line, np.uint8)
     power, inverse = _power_tables(1 << int(size + 1).bit_length())
     total = np.zeros(size + 1, np.uint64)
-    np.cumsum((np.frombuffer(line, np.uint8).astype(np.uint64) + np.uint64(1)) * power[:size], out=total[1:])
-    rest = total[:-1] + (total[-1] - total[1:]) * inverse[1]
-    return mix(total[-1:] + np.uint64(size))[0], mix(rest + np.uint64(size - 1))
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:size], out=total[1:])
+    starts = np.flatnonzero(character_starts(data))
+    ends = np.append(starts, size)[1:]
+    rest = total[starts] + (total[-1] - total[ends]) * inverse[ends - starts]
+    return mix(total[-1:] + np.uint64(size))[0], mix(rest + (size - ends + starts).astype(np.uint64))
 
 
 def totals(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:

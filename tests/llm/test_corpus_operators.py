@@ -258,3 +258,18 @@ def test_a_rare_language_is_learned(spark):
     rare = F.col("id") % 10_000 == 7
     table = spark.range(60_000).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text"), F.when(rare, F.concat(F.lit("rare"), "id")).otherwise("common").alias("lang"))
     assert language_mixture.train_languages(table, held_out=-1).names == sorted(["common", *(f"rare{k}" for k in range(7, 60_000, 10_000))])
+
+
+def test_lines_one_letter_apart_in_any_script_are_near(spark):
+    draw = random.Random(15)
+    pairs = []
+    for letters in ("абвгдежз", "天地玄黄宇宙洪荒", "aeéèoöß", "a😀b😃"):
+        for _ in range(4):
+            line = prose(draw, 12, letters)
+            k = draw.randrange(len(line))
+            pairs += [(line, line[:k] + line[k + 1 :]), (line[::-1], line[::-1][:k] + "ж" + line[::-1][k:]), (line + "e", line + "é"), ("x" + line, "世" + line)]
+    for shift, (a, b) in enumerate(pairs):  # a number of its own keeps each pair apart from the others
+        pairs[shift] = (f"{shift:03}" * 3 + a, f"{shift:03}" * 3 + b)
+    rows = [(k, a) for k, (a, _) in enumerate(pairs)] + [(k + 100, b) for k, (_, b) in enumerate(pairs)]
+    found = near_lines.find_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["kept_doc_id"], r["equal"]) for r in found} == {(k + 100, k, a == b) for k, (a, b) in enumerate(pairs)}
