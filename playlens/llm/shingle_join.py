@@ -231,12 +231,31 @@ def group_similar(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT, i
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without those that link to one with a smaller id, with all their columns."""
-    groups = group_similar(docs, id_col=id_col, text_col=text_col)
-    gone = materialize(groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_gone")).distinct(), "near_copies")
-    if gone.count() <= BROADCAST_ROWS:
-        gone = F.broadcast(gone)
-    return docs.join(gone, docs[id_col] == gone["_gone"], "left_anti")
+    """One row of each group of similar texts, with all its columns: that with the smallest id, or one without id if none has any.
+
+    Rows are told apart by id and text together, so no text is lost because another one has its id.  Of rows
+    equal in both, the first in order of their JSON form stays.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64(id_col, text_col))
+    groups = group_similar(keyed, id_col="_key", text_col=text_col).groupBy("_key", F.col("component_id").alias("_group")).agg(F.count(F.lit(1)).alias("_rows"))
+    copies = materialize(groups.where("_key != _group or _rows > 1"), "near_copies")
+
+    linked = copies.where("_key != _group").select("_key", "_group")
+    linked = linked.union(linked.select(F.col("_group").alias("_key"), "_group").distinct())
+    few = copies.count() <= BROADCAST_ROWS
+    named = keyed.select("_key", F.struct(F.col(id_col).isNull().alias("none"), F.col(id_col).alias("id"), "_key").alias("_order")).join(F.broadcast(linked) if few else linked, "_key")
+    named = materialize(named.distinct(), "near_copies")
+    kept = materialize(named.groupBy("_group").agg(F.min("_order").getField("_key").alias("_kept")), "near_copies")
+    gone = named.join(F.broadcast(kept) if few else kept, "_group").where("_key != _kept").select("_key")
+    rest = keyed.join(F.broadcast(gone) if few else gone, "_key", "left_anti")
+
+    again = copies.where("_rows > 1").select("_key")
+    if not again.isEmpty():
+        again = F.broadcast(again) if few else again
+        row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+        one = rest.join(again, "_key", "left_semi").groupBy("_key").agg(F.min_by(row, F.to_json(row)).alias("_row"))
+        rest = rest.join(again, "_key", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns]).union(one.select("_row.*"))
+    return rest.select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def shingle_join_job(spark: SparkSession, root: str) -> DataFrame:

@@ -273,3 +273,15 @@ def test_lines_one_letter_apart_in_any_script_are_near(spark):
     rows = [(k, a) for k, (a, _) in enumerate(pairs)] + [(k + 100, b) for k, (_, b) in enumerate(pairs)]
     found = near_lines.find_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r["doc_id"], r["kept_doc_id"], r["equal"]) for r in found} == {(k + 100, k, a == b) for k, (a, b) in enumerate(pairs)}
+
+
+def test_one_row_of_each_group_of_similar_texts_stays(spark):
+    draw = random.Random(16)
+    a, b, c, d, e = (prose(draw, 100) for _ in range(5))
+    rows = [(5, a, "y"), (5, a, "x"), (5, a, "x"), (None, a, "x"), (7, a + " end", "x")]  # repeated rows, a copy without id, a near copy
+    rows += [(None, b, "y"), (None, b, "x"), (None, b + " end", "x"), (5, c, "x"), (9, d, "x"), (3, d, "x"), (None, e, "x"), (8, None, "x"), (6, "", "x")]
+    kept = shingle_join.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4))
+    found = [tuple(r) for r in kept.collect()]
+    without_id = [r for r in found if r[1] and r[1].startswith(b)]
+    assert len(without_id) == 1 and without_id[0][2] == "x"
+    assert sorted(map(str, set(found) - set(without_id))) == sorted(map(str, [(5, a, "x"), (5, c, "x"), (3, d, "x"), (None, e, "x"), (8, None, "x"), (6, "", "x")])) and len(found) == 7
