@@ -103,6 +103,26 @@ def inner_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, inner:
     return out
 
 
+_FIRST_BYTES = np.array([(1 << (8 * n)) - 1 for n in range(9)], np.uint64)
+
+
+def packed_bytes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Spans of up to 15 bytes packed into two 64-bit numbers with their length, so that only equal spans are equal.
+
+    Returns the numbers, one row a span, and whether a span is short enough; the numbers of longer ones are 0.
+    """
+    size = ends - starts
+    short = size < 16
+    padded = np.concatenate([data, np.zeros(16, np.uint8)])
+    # Every place of the text as a little-endian number of the 8 bytes from there on.
+    eight = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+    keys = np.empty((len(starts), 2), np.uint64)
+    keys[:, 0] = eight[starts] & _FIRST_BYTES[np.minimum(size, 8)]
+    keys[:, 1] = eight[np.minimum(starts + 8, len(data))] & _FIRST_BYTES[np.clip(size - 8, 0, 7)] | (size.astype(np.uint64) << np.uint64(56))
+    keys[~short] = 0
+    return keys, short
+
+
 def character_starts(data: np.ndarray) -> np.ndarray:
     """Whether each byte of UTF-8 text begins a character."""
     return (data & 0xC0) != 0x80
@@ -127,13 +147,14 @@ def totals(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return run[offsets[1:]] - run[offsets[:-1]]
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every run without white space, and the number of the first word of each text.
+def words(data: np.ndarray, offsets: np.ndarray, solid_bytes: bytes = _SOLID) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and the number of the first word of each text.
 
+    A word is a run without white space, or of other bytes that ``solid_bytes``, a table of 256 flags, marks.
     ``offsets`` are those of the texts; a word never reaches over from one text into the next.
     The last array has one entry more than there are texts.
     """
-    solid = np.frombuffer(data.tobytes().translate(_SOLID), bool)
+    solid = np.frombuffer(data.tobytes().translate(solid_bytes), bool)
     if not len(solid):
         none = np.zeros(0, np.int64)
         return none, none, np.zeros(len(offsets), np.int64)
