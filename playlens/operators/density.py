@@ -97,7 +97,12 @@ def dbscan_points(points: DataFrame, eps: float, min_samples: int, dim: int) ->
 
     A core point has ``min_samples`` weight within ``eps``, itself included.
     Clusters are numbered from 0 in the order of their smallest core ``pid``.
+    With a radius of 0 only equal vectors are neighbours, and a point is a cluster of its own or noise.
     """
+    if eps == 0:
+        cores = running_total(points.where(F.col("w") >= min_samples).select("pid"), [F.col("pid")], None, rank_col="_rank")
+        return points.select("pid").join(cores, "pid", "left").select(
+            "pid", (F.coalesce("_rank", F.lit(0)) - 1).cast("int").alias("cluster"), F.col("_rank").isNotNull().alias("core"))
     side = eps / math.sqrt(dim) * (1.0 - _SLACK)
     inside, outside = eps * (1.0 - _SLACK), eps * (1.0 + _SLACK)
     reach = math.ceil(eps / side)

@@ -19,6 +19,9 @@ ENTRY_SCHEMA = (
 )
 DEFAULT_CURRENCY = "EUR"
 
+# The format itself: neither single quotes nor numbers such as NaN.
+_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 OUTCOMES = ("http_error", "bad_body", "not_found", "free", "priced", "no_price")
 
 
@@ -30,9 +33,11 @@ def parse_responses(responses: DataFrame, dedupe: bool = True) -> DataFrame:
     parsing, when rows are small.  Only the entry of the requested game is
     parsed in full, so whatever stands under other keys does no harm.
     """
-    parsed = F.from_json(F.col("body"), "map<string, string>", {"mode": "PERMISSIVE"})
-    entry = F.from_json(F.try_element_at(F.col("_body"), F.col("app_id").cast("string")), ENTRY_SCHEMA, {"mode": "PERMISSIVE"})
-    staged = responses.withColumn("_body", parsed).withColumn("_entry", entry)
+    # The parser stops after the first value.  Before a second one in an array, a body counts with all its text.
+    text = F.when(F.col("status_code") == 200, F.concat(F.lit("["), "body", F.lit(", {}]")))
+    parsed = F.from_json(text, "array<map<string, string>>", _JSON)
+    entry = F.from_json(F.try_element_at(F.col("_body"), F.col("app_id").cast("string")), ENTRY_SCHEMA, _JSON)
+    staged = responses.withColumn("_all", parsed).withColumn("_body", F.when(F.size("_all") == 2, F.col("_all")[0])).withColumn("_entry", entry)
     final = F.col("_entry.data.price_overview.final")
     outcome = (
         F.when(F.col("status_code") != 200, "http_error")

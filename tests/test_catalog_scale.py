@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playlens.functions.lists import parse_list_literal
+from playlens.operators import cell_tree
 from playlens.operators.components import connected_components
 from playlens.plans import clustering, facets, kmeans
 from playlens.sources.prices import parse_responses
@@ -60,12 +61,75 @@ def test_similarity_lists_of_zero_vectors(spark):
         assert got[app] == every[:3]
 
 
-def test_kmeans_steps_end_at_a_fixed_point(spark):
+def test_kmeans_clusterings_settle_together(spark):
     draw = np.random.default_rng(3)
-    points = [(int(i), [float(x) for x in draw.normal(size=3)]) for i in range(400)]
-    labels, means = kmeans.lloyd_refine(spark.createDataFrame(points, "app_id long, features array<double>"), [points[k][1] for k in range(6)], 3)
-    rows = labels.select("app_id", "cluster").collect()
-    x, own = np.array([dict(points)[r[0]] for r in rows]), np.array([r[1] for r in rows])
-    centre = np.array([x[own == k].mean(axis=0) for k in range(6)])
-    distance = ((x[:, None] - centre) ** 2).sum(axis=2)
-    assert (distance[np.arange(len(x)), own] <= distance.min(axis=1) + 1e-9).all()
+    x = np.round(draw.normal(size=(400, 3)), 3)
+    points = spark.createDataFrame([tuple(map(float, row)) for row in x], "x0 double, x1 double, x2 double").repartition(4)
+    starts = [x[:6], x[10:12], np.vstack([x[:2], [[90.0, 90, 90]]])]  # the last has a centre without points
+    for (centres, cost), start in zip(kmeans.lloyd_steps(points, starts), starts):
+        square = ((x[:, None] - centres) ** 2).sum(axis=2)
+        own = square.argmin(axis=1)
+        assert np.allclose(centres, [x[own == k].mean(axis=0) for k in range(len(start))], atol=1e-9)
+        assert np.isclose(cost, square.min(axis=1).sum())
+
+
+def test_sweep_needs_different_vectors(spark):
+    games = lambda rows: spark.createDataFrame([(k, v) for k, v in enumerate(rows)], "app_id long, features array<double>")
+    same = kmeans.kmeans_sweep(games([[1.0, 2.0]] * 5), starts=2).collect()
+    assert [(r["cluster"], r["k"], r["inertia"]) for r in same] == [(0, 1, 0.0)] * 5
+    two = kmeans.kmeans_sweep(games([[1.0, 2.0]] * 5 + [[3.0, 2.0]]), starts=2).collect()
+    assert {r["k"] for r in two} == {2} and len({r["cluster"] for r in two}) == 2
+    assert kmeans.kmeans_sweep(games([]), starts=2).count() == 0
+
+
+@pytest.mark.parametrize("leaves,tolerance", [(1 << 16, 1e-5), (100, 2e-3)])
+def test_euclidean_silhouette_matches_all_pairs(spark, monkeypatch, leaves, tolerance):
+    monkeypatch.setattr(cell_tree, "LEAVES", leaves)
+    draw = np.random.default_rng(8)
+    x = np.vstack([draw.normal(0, 1, (900, 3)), draw.normal(5, 0.01, (500, 3)), draw.normal([9, 0, 0], 2, (300, 3)), np.full((40, 3), 5.0), [[50.0, 0, 0]]])
+    own = np.repeat([0, 1, 7, 3, 4], [900, 500, 300, 40, 1])
+    rows = [(int(c), *map(float, v)) for c, v in zip(own, x)]
+    found = kmeans.euclidean_silhouette(spark.createDataFrame(rows, "cluster int, x0 double, x1 double, x2 double").repartition(5)).collect()
+    distance = np.sqrt(((x[:, None] - x) ** 2).sum(axis=2))
+    mean = {c: distance[:, own == c].mean(axis=1) for c in set(own.tolist())}
+    s = np.zeros(len(x))
+    for k, c in enumerate(own.tolist()):
+        n = (own == c).sum()
+        if n > 1:
+            a, b = mean[c][k] * n / (n - 1), min(m[k] for d, m in mean.items() if d != c)
+            s[k] = (b - a) / max(a, b)
+    assert {r["cluster"]: r["size"] for r in found} == {c: (own == c).sum() for c in mean}
+    assert all(abs(r["mean_s"] - s[own == r["cluster"]].mean()) < tolerance and abs(r["overall"] - s.mean()) < tolerance for r in found)
+    assert kmeans.euclidean_silhouette(spark.createDataFrame(rows[:900], "cluster int, x0 double, x1 double, x2 double")).count() == 0
+
+
+def test_clusters_of_equal_vectors_need_no_radius(spark):
+    vectors = [[1.0, 1.0, 1.0]] * 6 + [[0.0, 1.0, 2.0]] * 5 + [[0.0, 1.0, 3.0]] * 2
+    games = spark.createDataFrame([(k, v) for k, v in enumerate(vectors)], "app_id long, features array<double>")
+    found = {r["app_id"]: (r["cluster"], r["core"]) for r in clustering.dbscan(games, 0.0, 5).collect()}
+    assert found == {k: (0, True) if k < 6 else (1, True) if k < 11 else (-1, False) for k in range(13)}
+
+
+def test_components_of_a_giant_and_of_random_links(spark):
+    draw = np.random.default_rng(5)
+    edges = [(int(a), int(b)) for a, b in draw.integers(0, 600, (330, 2))] + [(700 + k, 1999) for k in range(1299)]
+    label = list(range(2000))
+    for _ in range(600):
+        before = list(label)
+        for a, b in edges:
+            label[a] = label[b] = min(label[a], label[b])
+        if label == before:
+            break
+    found = connected_components(spark.range(2000), spark.createDataFrame(edges, "src long, dst long"))
+    assert {r["id"]: r["component"] for r in found.collect()} == dict(enumerate(label))
+
+
+def test_only_whole_json_objects_give_a_price(spark):
+    good = '{"10": {"success": true, "data": {"is_free": false, "price_overview": {"final": 250}}}}'
+    bodies = {good: "priced", f" {good}\n": "priced", f"{good} xyz": "bad_body", f"{good},{good}": "bad_body", f"{good}]": "bad_body",
+              good.replace("250", "NaN"): "bad_body", good.replace('"', "'"): "bad_body", f"[{good}]": "bad_body", "null": "bad_body",
+              "": "bad_body", "7": "bad_body", "{}": "not_found", good[:-1]: "bad_body", good.replace("250", '"x"'): "no_price"}
+    rows = [(k, 10, None, None, 200, body) for k, body in enumerate(bodies)]
+    found = parse_responses(spark.createDataFrame(rows, "response_id long, app_id long, requested_at timestamp, landed_at timestamp, status_code int, body string"))
+    got = {r["response_id"]: (r["outcome"], r["quote"]) for r in found.collect()}
+    assert got == {k: (outcome, 2.5 if outcome == "priced" else None) for k, outcome in enumerate(bodies.values())}
