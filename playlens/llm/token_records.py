@@ -35,7 +35,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playlens.llm.text_arrays import WHITE_SPACE, span_hashes, text_blocks, words
+from playlens.llm.text_arrays import WHITE_SPACE, mix, packed_bytes, text_blocks, words
 from playlens.session import work_path
 
 END_ID = 2
@@ -71,12 +71,12 @@ class PieceEncoder:
     """Encodes texts with a byte-level tokenizer, each distinct piece once.
 
     A byte-level tokenizer never merges over the start of a run of white space, so a text can be cut
-    there and each word encoded with the white space before it.  Ids of pieces are kept in a
-    table addressed by the piece's 64-bit hash, emptied when it reaches a fixed size.
+    there and each word encoded with the white space before it.  Ids of short pieces are kept in a
+    table that holds all their bytes, those of long ones in a dictionary; both are emptied when they reach a fixed size.
 
     New pieces go to the tokenizer as one string, kept apart by a special token, which the
     tokenizer never merges with its neighbours.  Texts with white space outside ASCII, or with a
-    special token's name, which is ordinary text here, are encoded whole.
+    special token's name, which the tokenizer takes for that token, are encoded whole.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -90,7 +90,8 @@ class PieceEncoder:
         self._clear()
 
     def _clear(self) -> None:
-        self.keys = np.zeros(1 << _CACHE_BITS, np.uint64)
+        self.keys = np.zeros((1 << _CACHE_BITS, 2), np.uint64)
+        self.long: dict[bytes, tuple[int, int]] = {}
         self.at = np.zeros(1 << _CACHE_BITS, np.int64)
         self.size = np.zeros(1 << _CACHE_BITS, np.int64)
         self.pool = np.zeros(1 << 16, np.uint32)
@@ -98,7 +99,6 @@ class PieceEncoder:
 
     def whole(self, text: bytes) -> np.ndarray:
         """Ids of one text, encoded in one go."""
-        self.tokenizer.encode_special_tokens = True  # their names are ordinary text
         return np.array(self.tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids, np.uint32)
 
     def _keep(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -111,7 +111,6 @@ class PieceEncoder:
             # A piece with the token's name in it belongs to a text that is encoded whole.
             pieces = [b"" if part in x else x for x in pieces]
             joined = part.join(pieces).decode("utf-8", "replace")
-            self.tokenizer.encode_special_tokens = False
             flat = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
             stops = np.append(np.flatnonzero(flat == self.part_id), len(flat))
             size = np.diff(stops, prepend=-1) - 1
@@ -134,18 +133,28 @@ class PieceEncoder:
         closing = closing[np.isin(data[closing - 1], _SPACE)]
         stops = np.sort(np.concatenate([ends, closing]), kind="stable") if len(closing) else ends
         starts = np.concatenate([[0], stops[:-1]]) if len(stops) else stops
-        keys = span_hashes(data, starts, stops)
-        slot = (keys >> np.uint64(64 - _CACHE_BITS)).astype(np.int64)
+        keys, short = packed_bytes(data, starts, stops)
+        hashes = mix(keys[:, 0] ^ mix(keys[:, 1]))
+        slot = (hashes >> np.uint64(64 - _CACHE_BITS)).astype(np.int64)
         at, size = self.at[slot], self.size[slot]
-        new = np.flatnonzero((self.keys[slot] != keys) | (size == 0))
+        held = data.tobytes()
+        new = np.flatnonzero(short & (self.keys[slot] != keys).any(axis=1))
         if len(new):
-            fresh, where, back = np.unique(keys[new], return_index=True, return_inverse=True)
-            held, where = data.tobytes(), new[where]
+            order = new[np.lexsort((keys[new, 1], keys[new, 0], hashes[new]))]
+            first = np.append(True, (keys[order[1:]] != keys[order[:-1]]).any(axis=1))
+            where = order[first]
             new_at, new_size = self._keep([held[a:b] for a, b in zip(starts[where].tolist(), stops[where].tolist())])
-            at[new], size[new] = new_at[back], new_size[back]
+            at[order], size[order] = new_at[np.cumsum(first) - 1], new_size[np.cumsum(first) - 1]
             # Of several new pieces for one slot, all three arrays must keep the same one.
-            own, last = np.unique((fresh >> np.uint64(64 - _CACHE_BITS)).astype(np.int64), return_index=True)
-            self.keys[own], self.at[own], self.size[own] = fresh[last], new_at[last], new_size[last]
+            own, last = np.unique(slot[where], return_index=True)
+            self.keys[own], self.at[own], self.size[own] = keys[where[last]], new_at[last], new_size[last]
+        long = np.flatnonzero(~short)
+        if len(long):
+            pieces = [held[a:b] for a, b in zip(starts[long].tolist(), stops[long].tolist())]
+            fresh = [x for x in dict.fromkeys(pieces) if x not in self.long]
+            if fresh:
+                self.long.update(zip(fresh, zip(*(x.tolist() for x in self._keep(fresh)))))
+            at[long], size[long] = np.array([self.long[x] for x in pieces]).T
         before = np.concatenate([[0], np.cumsum(size)])
         ids = self.pool[np.repeat(at - before[:-1], size) + np.arange(before[-1])]
         return ids, before[np.searchsorted(stops, offsets, "right")]

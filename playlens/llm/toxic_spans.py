@@ -133,7 +133,9 @@ def fit_toxicity(sample: pa.Table, steps: int = 100, rate: float = 0.3) -> Toxic
     none = np.zeros(0, np.int64)  # places of words are of no use here
     blocks = [(tokens(data, offsets)._replace(starts=none, ends=none), labels[first:end]) for first, end, data, offsets in text_blocks(sample["text"])]
     model = ToxicityModel(np.full(1 << WEIGHT_BITS, -10.0, np.float32), np.ones(3))
-    if not labels.any() or labels.all():
+    # Words of documents with each label; without both there is nothing to tell apart.
+    held = [sum(int(np.diff(found.first)[own == label].sum()) for found, own in blocks) for label in (0, 1)]
+    if not all(held):
         return model
     marked = _toxic_words(blocks)
     # Learn from all chains with a toxic word and a sixth of the others; then once more, with all

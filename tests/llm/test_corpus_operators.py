@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playlens.llm import decontamination, language_mixture, near_lines, quality_ranking, repeated_passages, shingle_join, source_mixing, token_records, toxic_spans, vector_search
+from playlens.llm.text_arrays import text_blocks
 from playlens.session import work_path
 
 # Extra columns carry names that operators use inside.
@@ -77,7 +78,6 @@ def test_token_records_round_trip(spark, docs, none, odd_rows):
 
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(file)
-    tokenizer.encode_special_tokens = True
     path = work_path(spark, "token_test")
     index = token_records.write_token_records(docs, path, file)
     assert {r["doc_id"]: r["ids"] for r in token_records.read_token_records(index, path).collect()} == {r[0]: [*tokenizer.encode(r[1] or "", add_special_tokens=False).ids, 2] for r in odd_rows}
@@ -93,6 +93,58 @@ def test_token_records_round_trip(spark, docs, none, odd_rows):
         token_records.unframe(bytes(record))
 
 
+def test_colliding_texts_keep_their_own_tokens():
+    # Two words of 2,048 letters with equal 64-bit polynomial hashes, whatever the base.
+    one, two = b"a", b"b"
+    for _ in range(11):
+        one, two = one + two, two + one
+    encoder = token_records.PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    found = list(encoder.texts(pa.array([one.decode(), two.decode(), one.decode()])))
+    assert [x.tolist() for x in found] == [encoder.whole(x).tolist() for x in (one, two, one)] and found[0].tolist() != found[1].tolist()
+
+
+def test_toxicity_learns_nothing_from_empty_texts(spark):
+    for texts in (["", "  ", "", ""], ["", " ", "some words", "more"], ["some words", "more", "", " "]):
+        model = toxic_spans.fit_toxicity(pa.table({"text": texts, "label": [1, 1, 0, 0]}))
+        assert toxic_spans.score_column(model, pa.array(["some words", ""]))[0].max() < 0.5
+
+
+def edits_within(item, text):
+    """Least edits that turn ``item`` into a part of ``text``."""
+    last = [0] * (len(text) + 1)
+    for row, letter in enumerate(item, 1):
+        here = [row]
+        for k, other in enumerate(text, 1):
+            here.append(min(last[k - 1] + (letter != other), last[k] + 1, here[-1] + 1))
+        last = here
+    return min(last)
+
+
+@pytest.mark.parametrize("code", [False, True])
+def test_benchmark_matches_agree_with_all_edit_distances(monkeypatch, code):
+    monkeypatch.setattr(decontamination, "_REGION_HITS", 300)
+    draw = random.Random(8)
+    line = lambda: draw.choice(["        return ", "    if x:\n        ", "            "]) + prose(draw, 2) if code else prose(draw, 4)
+    items = ["\n".join(line() for _ in range(6)) for _ in range(30)] + ["tiny", "k9", " "]
+    index = decontamination.BenchmarkIndex(list(range(33)), items)
+    texts = []
+    for k in range(24):
+        item = list(items[k % 12])
+        for _ in range(draw.randrange(14)):
+            place = draw.randrange(len(item))
+            item[place : place + draw.randrange(2)] = draw.choice(["", "q"])
+        texts.append("\n".join(line() for _ in range(5)) + "".join(item) + line() + (" tiny " if k % 5 == 0 else ""))
+    found = {(text, index.ids[item]): edits for _, _, data, offsets in text_blocks(pa.array(texts)) for text, item, edits, _, _ in index.matches(data, offsets)}
+    plain = lambda x: re.sub(r"\s+", " ", x.lower())
+    expected = {(t, k): 0 for t in range(0, 24, 5) for k in (30,)}
+    for t, text in enumerate(texts):
+        for k in range(12):
+            edits = edits_within(plain(items[k]), plain(text))
+            if edits <= index.edits[k]:
+                expected[t, k] = edits
+    assert found == expected and len(expected) > 12
+
+
 def test_mixture_reaches_its_weights(spark, docs, none):
     rows = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("t").alias("text"), F.when(F.col("id") % 10 == 0, "small").otherwise("large").alias("source"))
     mixed = source_mixing.mix_sources(rows, {"small": 3.0, "large": 1.0}, total_rows=40_000)
@@ -113,7 +165,7 @@ def test_benchmark_items_are_found_with_edits(spark, docs, none):
     benchmark = spark.createDataFrame([*items, (8, None), (9, ""), (10, "tiny")], "item_id long, text string")
     texts = spark.createDataFrame(rows, "doc_id long, text string")
     found = decontamination.find_benchmark_items(texts, benchmark).orderBy("doc_id").collect()
-    assert [(r["doc_id"], r["item_id"], r["edits"]) for r in found] == [(0, 0, 0), (1, 1, 5)]
+    assert [(r["doc_id"], r["item_id"], r["edits"]) for r in found] == [(0, 0, 0), (1, 1, 2)]
     assert rows[0][1][found[0]["start"] : found[0]["end"]].lower() == items[0][1]
     assert [r["doc_id"] for r in decontamination.drop_contaminated(texts, benchmark).orderBy("doc_id").collect()] == [2, 3]
     assert decontamination.drop_contaminated(docs, benchmark).count() == docs.count()
