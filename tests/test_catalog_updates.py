@@ -2,16 +2,20 @@
 
 import csv
 import datetime
+import decimal
 import io
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from playlens.plans.schema_sync import DEFAULT_SYNC_TIME, sync_fact, sync_star_schema_job
-from playlens.plans.warehouse import DEFAULT_LOAD_TIME, build_fact, load_star_schema_job
+from playlens.plans.schema_sync import DEFAULT_SYNC_TIME, later_schema, sync_fact, sync_star_schema_job, update_warehouse
+from playlens.plans.warehouse import DEFAULT_LOAD_TIME, build_fact, load_star_schema, load_star_schema_job
 from playlens.session import work_path
 from playlens.sources.catalog import CATALOG_COLUMNS, catalog_from
 from playlens.sources.catalog_csv import FIELDS, NULL_TEXTS, import_catalog_csv, parse_records
+from playlens.sources.prices import latest_quotes, parsed_responses
+from playlens.sources.snapshots import current_snapshot, superseded
 from playlens.sources.tables import CATALOG_CSV_SCHEMA, GAME_PROFILES_SCHEMA, read_table
 
 NAMES = [f.name for f in FIELDS]
@@ -104,3 +108,37 @@ def test_update_of_the_sample_schema(spark, data_dir, scale):
     assert len({r["app_id"] for r in rows}) == len(rows) == len({r["fact_key"] for r in rows})
     assert load_star_schema_job(spark, root).join(synced, "app_id", "left_anti").count() == 0
     assert {r["change"] for r in rows} == {"inserted", "updated", "unchanged"}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_warehouse_update_is_whole_and_repeatable(spark, data_dir, scale):
+    root, store = os.path.join(data_dir, scale), work_path(spark, "warehouse_test")
+    load_star_schema(spark, root, store=store)
+    loaded = current_snapshot(spark, store)
+    later = later_schema(spark, root)
+    quotes = latest_quotes(parsed_responses(spark, root)).cache()
+    with pytest.raises(Exception, match="made to fail"):
+        update_warehouse(spark, store, later, quotes.withColumn("currency", F.raise_error(F.lit("made to fail"))))
+    assert current_snapshot(spark, store) == loaded  # a failed run changes nothing for readers
+
+    before = {r["app_id"]: r.asDict() for r in spark.read.parquet(f"{loaded}/fact").collect()}
+    file = {r["app_id"]: r.asDict() for r in later.fact.collect()}
+    price = {r["app_id"]: (r["price"], r["currency"]) for r in quotes.collect()}
+    found = {r["app_id"]: r.asDict() for r in update_warehouse(spark, store, later, quotes).collect()}
+    assert set(found) == set(before) | set(file)
+    own = {"created_at", "updated_at", "fact_key"}
+    for app, row in found.items():
+        expected = {k: v for k, v in {**before.get(app, {}), **file.get(app, {})}.items() if k not in own}
+        if app in price:
+            expected["price"] = decimal.Decimal(repr(price[app][0])).quantize(decimal.Decimal("0.01"), decimal.ROUND_HALF_UP)
+        assert {k: row[k] for k in expected} == expected and row["currency"] == price.get(app, (None, None))[1]
+        same = app in before and all(before[app][k] == v for k, v in expected.items())
+        assert row["change"] == ("unchanged" if same else "updated" if app in before else "inserted")
+        assert row["created_at"] == (DEFAULT_LOAD_TIME if app in before else DEFAULT_SYNC_TIME)
+        assert row["updated_at"] == (DEFAULT_LOAD_TIME if same else DEFAULT_SYNC_TIME)
+    assert len({r["fact_key"] for r in found.values()}) == len(found)
+    snapshot = current_snapshot(spark, store)
+    assert superseded(spark, store) == [loaded] != [snapshot]
+    assert spark.read.parquet(f"{snapshot}/view_games").count() == len(found)
+    again = update_warehouse(spark, store, later, quotes)
+    assert {r["change"] for r in again.select("change").distinct().collect()} == {"unchanged"}
