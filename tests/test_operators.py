@@ -67,6 +67,20 @@ def test_exact_median_of_empty_input_is_null(spark):
     assert row["n"] == 0 and row["med"] is None
 
 
+@pytest.mark.parametrize("accuracy", [100_000, 30])
+def test_overall_quantiles_match_numpy(spark, monkeypatch, accuracy):
+    from playlens.operators import quantiles
+
+    monkeypatch.setattr(quantiles, "SKETCH_ACCURACY", accuracy)
+    draw = np.random.default_rng(2)
+    for values in (draw.lognormal(0, 3, 5001), draw.integers(0, 4, 3000).astype(float), np.array([7.0]), np.array([1.0, 2.0])):
+        df = spark.createDataFrame([(float(v),) for v in values] + [(None,)], "v double").repartition(7)
+        probs = {"a": 0.0, "b": 0.25, "c": 0.5, "d": 0.95, "e": 1.0}
+        row = exact_quantiles(df, [], "v", probs).first()
+        assert row["n"] == len(values)
+        assert np.allclose([row[k] for k in probs], np.quantile(values, list(probs.values())), rtol=1e-12)
+
+
 def test_approx_quantiles_rank_error(spark):
     rng = random.Random(3)
     rows = [("a", float(rng.randint(1, 10000))) for _ in range(5000)] + [("b", float(i)) for i in range(1, 41)]
