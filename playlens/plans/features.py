@@ -113,7 +113,7 @@ def fit_features(games: DataFrame, top_genres: int = 20, top_tags: int = 30, k:
     centres = {c: qs[c]["median"] for c in columns}
     scales = {c: (qs[c]["q3"] - qs[c]["q1"]) or 1.0 for c in columns}
     scaled = wide.select("app_id", "name", *[((F.col(c) - centres[c]) / scales[c]).alias(c) for c in columns])
-    scaled = scaled.persist()
+    scaled = materialize(scaled, "scaled_features")
 
     means_row = scaled.agg(*[F.avg(c).alias(c) for c in columns]).first()
     means = {c: means_row[c] for c in columns}

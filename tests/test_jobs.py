@@ -1,5 +1,6 @@
 """Report jobs without a SQL statement: checked by brute force, round trips and laws."""
 
+import datetime
 import os
 
 import duckdb
@@ -13,7 +14,7 @@ from playlens.session import work_path
 from playlens.sources.store_export import CLEAN_SCHEMA, clean_export, read_csv, write_split
 from playlens.sources.tables import read_table
 from playlens.sources.prices import latest_quotes, parsed_responses
-from playlens.streaming.price_stream import current_prices, start_price_stream
+from playlens.streaming.price_stream import PRICES, current_prices, start_price_stream, upsert_batch
 from tests.oracle import duck_rows
 
 
@@ -197,6 +198,41 @@ def test_price_stream_survives_restarts(spark, root):
     assert got == expected
 
 
+def test_merged_price_batches_keep_reads_short(spark):
+    def batch(k):  # made-up quotes: game 0 changes with each batch, game k only once
+        rows = [(game, float(k), "EUR", datetime.datetime(2024, 1, 1 + k), 10 * k + game) for game in {0, k}]
+        return spark.createDataFrame(rows, PRICES).coalesce(1)
+
+    table = f"{work_path(spark, 'test_merge')}/prices"
+    assert current_prices(spark, table).count() == 0
+    write = upsert_batch(table, per_generation=3)
+    for k in range(11):
+        write(batch(k), k)
+        if k in (4, 5, 8):
+            write(batch(k), k)  # a batch that runs again, also one that ends a generation
+        found = current_prices(spark, table)
+        assert {r["app_id"]: r["price"] for r in found.collect()} == {0: float(k)} | {game: float(game) for game in range(1, k + 1)}
+        # Files of one merged table and at most two batches, however many came before.
+        assert len([x for x in found.inputFiles() if "/batches/" in x]) <= 4
+        assert len({x.split("/merged/")[1].split("/")[0] for x in found.inputFiles() if "/merged/" in x}) <= 1
+
+
+def test_reports_read_the_clusters_of_the_present_catalogue(spark, odd, monkeypatch):
+    root = work_path(spark, "test_catalogue")
+    read_table(spark, odd, "game_profiles").write.parquet(f"{root}/game_profiles.parquet")
+    times = []  # one cluster for all will do here
+    label = lambda features: times.append(1) or features.select("app_id", F.lit(0).alias("cluster"), F.lit(True).alias("core"))
+    monkeypatch.setattr(clustering, "cluster_features", label)
+    labels = clustering.cluster_games_job(spark, root).collect()
+    assert sorted(clustering.cluster_labels(spark, root)[2].collect()) == sorted(labels) and len(times) == 1
+    assert clustering.cluster_summary_job(spark, root).first()["games"] == len(labels) and len(times) == 1
+    # Another file in the catalogue: its clusters are other ones, found by the first report that asks.
+    read_table(spark, odd, "game_profiles").where("app_id is not null").limit(40).withColumn("app_id", F.col("app_id") + 10**9).write.mode("append").parquet(f"{root}/game_profiles.parquet")
+    assert clustering.cluster_summary_job(spark, root).first()["games"] > len(labels) and len(times) == 2
+    clustering.cluster_profile_job(spark, root).collect()
+    assert len(times) == 2
+
+
 def test_features_job_columns(spark, root):
     df = features.game_features_job(spark, root)
     assert df.columns == ["app_id", "name", "features"]
