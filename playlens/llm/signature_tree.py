@@ -54,14 +54,15 @@ class _Node:
         return (100 + percent) * overlap >= percent * (self.smallest + other.smallest)
 
 
-def linked(sizes: np.ndarray, bits: np.ndarray, percent: int, verify: Callable[[int, int], bool] | None = None) -> np.ndarray:
+def linked(sizes: np.ndarray, bits: np.ndarray, percent: int, verify: Callable[[int, int], bool] | None = None, known: np.ndarray | None = None) -> np.ndarray:
     """Label the sets so that two have equal labels if links join them, directly or over others.
 
     Sets are linked if ``verify`` says so; without it, if their bitmaps leave room for the similarity.
+    Sets with equal ``known`` values are joined from the start.
     """
     order = np.argsort(sizes, kind="stable")
     sizes, bits = sizes[order], bits[order]
-    label = np.arange(len(sizes))
+    label = np.arange(len(sizes)) if known is None else np.unique(known[order], return_inverse=True)[1]
     root = _Node(0, len(sizes), sizes, bits, np.bitwise_count(bits).sum(axis=1, dtype=np.int64))
     stack = [(root, root)]
     while stack:

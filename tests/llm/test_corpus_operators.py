@@ -67,10 +67,36 @@ def test_large_groups_are_cut_without_losing_links(spark, monkeypatch):
     draw = random.Random(6)
     words = prose(draw, 200).split()
     rows = [(k, " ".join([*words[:k], f"w{k}", *words[k + 1 :]])) for k in range(60)]
+    # A chain, in which each text is like the next one only, and a pair that is like none of the others.
+    rows += [(100 + k, " ".join([*words[4 * k + 12 :], *(f"n{j}" for j in range(4 * k))])) for k in range(30)]
+    rows += [(200, " ".join(words[:100] + ["other"] * 70)), (201, " ".join(words[:100] + ["other"] * 60))]
+    sets = {k: {tuple(t.split()[i : i + 5]) for i in range(len(t.split()) - 4)} for k, t in rows}
+    component = {k: k for k in sets}
+    for _ in range(40):
+        for a in sets:
+            for b in sets:
+                if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                    component[a] = component[b] = min(component[a], component[b])
     monkeypatch.setattr(shingle_join, "BUCKET_SETS", 10)
     monkeypatch.setattr(shingle_join, "BLOCK_SHINGLES", 2000)
+    monkeypatch.setattr(shingle_join, "LEADERS", 2)
     found = shingle_join.group_similar(spark.createDataFrame(rows, "doc_id long, text string"))
-    assert {r["component_id"] for r in found.collect()} == {0}
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == component
+    with pytest.raises(ValueError):
+        shingle_join.group_similar(found, percent=79)
+
+
+@pytest.mark.parametrize("size", [2000, 8000])
+def test_a_group_of_near_copies_is_sent_about_once(spark, size):
+    rows = spark.range(size + 20).select("id", F.lit(0).alias("block"), F.lit(1).alias("weight"))
+    sizes = shingle_join.group_sizes(rows, "block")
+    dealt = shingle_join.deal_out(rows, sizes, "block", 100)
+    assert size < dealt.count() < size * 1.5 and dealt.groupBy("part_a").count().agg(F.max("count")).first()[0] < 200
+    pairs = spark.range(1, size).select(F.col("id").alias("src"), F.lit(0).cast("long").alias("dst"))
+    rest = shingle_join.deal_rest(rows, sizes, "block", 100, pairs)
+    assert size < rest.count() < size * 1.5
+    joined = spark.range(1, size + 20).select(F.col("id").alias("src"), F.lit(0).cast("long").alias("dst"))
+    assert shingle_join.deal_rest(rows, sizes, "block", 100, joined).isEmpty()
 
 
 def test_token_records_round_trip(spark, docs, none, odd_rows):
@@ -332,7 +358,7 @@ def test_one_row_of_each_group_of_similar_texts_stays(spark):
     a, b, c, d, e = (prose(draw, 100) for _ in range(5))
     rows = [(5, a, "y"), (5, a, "x"), (5, a, "x"), (None, a, "x"), (7, a + " end", "x")]  # repeated rows, a copy without id, a near copy
     rows += [(None, b, "y"), (None, b, "x"), (None, b + " end", "x"), (5, c, "x"), (9, d, "x"), (3, d, "x"), (None, e, "x"), (8, None, "x"), (6, "", "x")]
-    kept = shingle_join.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4))
+    kept = shingle_join.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string, _key string").repartition(4))
     found = [tuple(r) for r in kept.collect()]
     without_id = [r for r in found if r[1] and r[1].startswith(b)]
     assert len(without_id) == 1 and without_id[0][2] == "x"
