@@ -99,3 +99,6 @@ STATUS_BETA = "Early Access"
 # Trend window.
 TREND_FIRST_YEAR = 2010
 TREND_LAST_YEAR = 2024
+
+# What the game search looks for unless told otherwise.
+SEARCH_QUERY = "relaxing puzzle island"

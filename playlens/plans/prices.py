@@ -142,3 +142,58 @@ SELECT app_id, span::INT AS span, price, currency, valid_from,
        lead(valid_from) OVER (PARTITION BY app_id ORDER BY span) AS valid_to, quotes
 FROM g
 """
+
+
+def store_price_index(quotes: DataFrame) -> DataFrame:
+    """Price level per week, chained from the same games' price changes; weeks run from Monday, 00:00 UTC.
+
+    A quote holds until the next one.  So a game is not repeated for every week: it enters where a price starts to
+    hold and leaves where it ends, and the number of games in between is a running sum over the weeks.
+    """
+    monday = F.lit("1970-01-05").cast("date")
+    week = F.floor((F.floor(F.unix_seconds("requested_at") / 86400) - 4) / 7).cast("int")  # counted from that Monday, in any time zone
+    quotes = quotes.where("quote is not null and requested_at is not null").withColumn("week", week)
+    ends = quotes.groupBy("app_id", "week").agg(F.max_by(F.struct("quote", "currency"), newest_first()).alias("now"))
+    order = Window.partitionBy("app_id").orderBy("week")
+    ends = ends.withColumns({"last": F.lag("now").over(order), "next_week": F.lead("week").over(order)})
+    both = F.coalesce((F.col("now.quote") > 0) & (F.col("last.quote") > 0) & F.col("now.currency").eqNullSafe(F.col("last.currency")), F.lit(False))
+    change = F.when(both, F.log("now.quote") - F.log("last.quote"))
+    holds = (F.col("now.quote") > 0).cast("long")
+
+    def entry(at, step, counted, moved):
+        return F.struct(at.cast("int").alias("week"), step.alias("step"), counted.cast("long").alias("counted"), moved.alias("moved"))
+
+    none = F.lit(None).cast("double")
+    entries = F.array(entry(F.col("week"), F.lit(0).cast("long"), both, change), entry(F.col("week") + 1, holds, F.lit(0), none),
+                      entry(F.col("next_week"), -holds, F.lit(0), none))
+    weekly = ends.select(F.inline(entries)).where("week is not null").groupBy("week").agg(
+        F.sum("step").alias("step"), F.sum("counted").alias("counted"), F.count_if(F.col("moved") > 0).alias("raised"),
+        F.count_if(F.col("moved") < 0).alias("cut"), F.coalesce(F.sum("moved"), F.lit(0.0)).alias("moved"))
+    span = quotes.agg(F.min("week").alias("first"), F.max("week").alias("last")).where("first is not null")
+    weeks = span.select(F.explode(F.sequence("first", "last")).alias("week")).join(weekly, "week", "left")
+    # One row per week: these windows are bounded by the length of the history.
+    upto = Window.orderBy("week").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    games = F.sum(F.coalesce("step", F.lit(0))).over(upto) + F.coalesce("counted", F.lit(0))
+    weeks = weeks.withColumn("games", games.cast("long")).withColumn("level", F.when(F.col("games") > 0, F.coalesce("moved", F.lit(0.0)) / F.col("games")).otherwise(0.0))
+    return weeks.select(
+        F.date_add(monday, F.col("week") * 7).alias("week_start"), "games", F.coalesce("raised", F.lit(0)).cast("long").alias("raised"),
+        F.coalesce("cut", F.lit(0)).cast("long").alias("cut"), F.exp("level").alias("ratio"), (100.0 * F.exp(F.sum("level").over(upto))).alias("price_index"))
+
+
+def store_price_index_job(spark: SparkSession, root: str) -> DataFrame:
+    """The weekly price index; a response that landed twice can't change a week's last quote."""
+    return store_price_index(parse_responses(read_table(spark, root, "price_responses"), dedupe=False))
+
+
+STORE_PRICE_INDEX_SQL = "WITH base AS (SELECT 1)" + PARSED_SQL + """
+, q AS (SELECT *, date_trunc('week', requested_at AT TIME ZONE 'UTC')::DATE AS week FROM quoted WHERE quote IS NOT NULL AND requested_at IS NOT NULL)
+, weeks AS (SELECT unnest(generate_series((SELECT min(week) FROM q), (SELECT max(week) FROM q), INTERVAL 7 DAY))::DATE AS week)
+, ends AS (SELECT w.week, app_id, arg_max({'price': quote, 'currency': currency}, (requested_at, response_id)) AS s
+           FROM weeks w JOIN q ON q.week <= w.week GROUP BY ALL)
+, pairs AS (SELECT b.week, b.s.price AS now, a.s.price AS before FROM ends a JOIN ends b ON a.app_id = b.app_id AND b.week = a.week + 7
+            WHERE a.s.price > 0 AND b.s.price > 0 AND a.s.currency IS NOT DISTINCT FROM b.s.currency)
+, r AS (SELECT w.week, count(now) AS games, count(*) FILTER (WHERE now > before) AS raised, count(*) FILTER (WHERE now < before) AS cut,
+               coalesce(avg(ln(now / before)), 0) AS level FROM weeks w LEFT JOIN pairs p ON p.week = w.week GROUP BY w.week)
+SELECT week AS week_start, games, raised, cut, exp(level) AS ratio, 100 * exp(sum(level) OVER (ORDER BY week)) AS price_index
+FROM r
+"""
