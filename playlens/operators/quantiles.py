@@ -57,21 +57,11 @@ def _overall_quantile(values: DataFrame, name: str, p: float) -> DataFrame:
     return found.select("n", F.when(F.col("_f") == 0, F.col("_x")).otherwise(between).alias(name))
 
 
-def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float],
-                    spread: bool = False) -> DataFrame:
-    """One row per group of ``keys`` with ``n`` (non-null values) and each quantile.
+def ranked_values(df: DataFrame, keys: list[str], value: str, spread: bool = False) -> DataFrame:
+    """Per group of ``keys`` its distinct non-null values ``_v``, each with its span of 0-based ranks ``_lo`` to ``_hi``.
 
-    ``probs`` maps output column names to probabilities in [0, 1].  Groups
-    whose values are all null do not appear.  With no keys the result has one
-    row (quantiles null and ``n`` 0 when there is no value).  ``spread`` suits
-    few groups of near-unique values: it costs a written table of the counts.
+    ``_n`` is the number of values in the group.  ``spread`` is that of ``exact_quantiles``.
     """
-    if not keys:
-        values = df.where(F.col(value).isNotNull()).select(F.col(value).cast("double").alias("_v"))
-        first, *others = [_overall_quantile(values, name, p) for name, p in probs.items()]
-        for other in others:
-            first = first.crossJoin(other.drop("n"))  # one row each
-        return first
     counts = (
         df.where(F.col(value).isNotNull())
         .groupBy(*keys, F.col(value).cast("double").alias("_v"))
@@ -88,8 +78,53 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str,
             "_cum": F.sum("_c").over(w),
             "_n": F.sum("_c").over(Window.partitionBy(*keys)),
         })
-    ranked = ranked.withColumns({"_lo": F.col("_cum") - F.col("_c"), "_hi": F.col("_cum") - 1})
+    return ranked.withColumns({"_lo": F.col("_cum") - F.col("_c"), "_hi": F.col("_cum") - 1})
+
+
+def imputed_quartiles(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Quartiles ``q1``, ``median`` and ``q3`` per group as they are once its nulls are filled with its median.
+
+    Filled values stand in the middle of the order and leave the median where it is.  So one ranking of the values
+    that are there, and the number of nulls, tell all three.  Groups without any value or with a null key do not appear.
+    """
+    nulls = df.groupBy(*keys).agg(F.count_if(F.col(value).isNull()).alias("_m"))
+    ranked = ranked_values(df, keys, value, spread=True).join(nulls, keys)
+    middle = F.floor((F.col("_n") - 1) / 2)
+
+    def at(rank, name):
+        """The value of that rank after filling; null among the filled ones."""
+        own = F.when(rank <= middle, rank).when(rank > middle + F.col("_m"), rank - F.col("_m"))
+        return _pick(own, name)
+
+    aggs = [_pick(middle, "_low"), _pick(F.floor(F.col("_n") / 2), "_high")]
+    for name, p in (("q1", 0.25), ("q3", 0.75)):
+        position = (F.col("_n") + F.col("_m") - 1).cast("double") * p
+        aggs += [at(F.floor(position), f"_{name}_a"), at(F.ceil(position), f"_{name}_b"), F.max(position - F.floor(position)).alias(f"_{name}_f")]
+    median = F.col("_low") + (F.col("_high") - F.col("_low")) * 0.5
 
+    def between(name):
+        low, high = F.coalesce(f"_{name}_a", median), F.coalesce(f"_{name}_b", median)
+        return (low + (high - low) * F.col(f"_{name}_f")).alias(name)
+
+    return ranked.groupBy(*keys).agg(*aggs).select(*keys, between("q1"), median.alias("median"), between("q3"))
+
+
+def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float],
+                    spread: bool = False) -> DataFrame:
+    """One row per group of ``keys`` with ``n`` (non-null values) and each quantile.
+
+    ``probs`` maps output column names to probabilities in [0, 1].  Groups
+    whose values are all null do not appear.  With no keys the result has one
+    row (quantiles null and ``n`` 0 when there is no value).  ``spread`` suits
+    few groups of near-unique values: it costs a written table of the counts.
+    """
+    if not keys:
+        values = df.where(F.col(value).isNotNull()).select(F.col(value).cast("double").alias("_v"))
+        first, *others = [_overall_quantile(values, name, p) for name, p in probs.items()]
+        for other in others:
+            first = first.crossJoin(other.drop("n"))  # one row each
+        return first
+    ranked = ranked_values(df, keys, value, spread)
     aggs = [F.max("_n").alias("n")]
     for name, p in probs.items():
         pos = (F.col("_n") - 1).cast("double") * float(p)

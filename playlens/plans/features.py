@@ -22,7 +22,7 @@ from pyspark.ml.feature import PCA, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlens.operators.quantiles import exact_quantiles
+from playlens.operators.quantiles import imputed_quartiles
 from playlens.operators.relational import member_counts, top_n
 from playlens.plans.base import scoped
 from playlens.session import materialize
@@ -60,11 +60,10 @@ def _numeric(games: DataFrame) -> DataFrame:
     )
 
 
-def _quantiles_by_column(df: DataFrame, cols, probs) -> dict:
-    """Exact quantiles of each column, as ``{column: {name: value}}`` (one small row per column)."""
+def _quartiles_by_column(df: DataFrame, cols) -> dict:
+    """Exact quartiles of each column with nulls as its median, as ``{column: {name: value}}`` (one small row per column)."""
     long = df.select(*[F.col(c).cast("double") for c in cols]).unpivot([], list(cols), "column", "value")
-    rows = exact_quantiles(long, ["column"], "value", probs, spread=True).collect()
-    return {r["column"]: {p: r[p] for p in probs} for r in rows}
+    return {r["column"]: r.asDict() for r in imputed_quartiles(long, ["column"], "value").collect()}
 
 
 def _flag_quantiles(df: DataFrame, cols, probs) -> dict:
@@ -95,7 +94,8 @@ def fit_features(games: DataFrame, top_genres: int = 20, top_tags: int = 30, k:
     """Fit the feature pipeline on feature games; return (scaled rows, model)."""
     # Every statistic below reads the feature games again: write them once.
     base = materialize(_numeric(feature_games(games)), "feature_games")
-    medians = {c: v["median"] for c, v in _quantiles_by_column(base, NUMERIC, {"median": 0.5}).items()}
+    numeric = _quartiles_by_column(base, NUMERIC)
+    medians = {c: v["median"] for c, v in numeric.items()}
     imputed = base.withColumns({c: F.coalesce(F.col(c), F.lit(medians.get(c))) for c in NUMERIC})
 
     genres = _vocabulary(base, "genres", top_genres)
@@ -109,7 +109,7 @@ def fit_features(games: DataFrame, top_genres: int = 20, top_tags: int = 30, k:
     columns = list(NUMERIC) + list(flags)
 
     quartiles = {"q1": 0.25, "median": 0.5, "q3": 0.75}
-    qs = _quantiles_by_column(imputed, NUMERIC, quartiles) | _flag_quantiles(wide, list(flags), quartiles)
+    qs = numeric | _flag_quantiles(wide, list(flags), quartiles)
     centres = {c: qs[c]["median"] for c in columns}
     scales = {c: (qs[c]["q3"] - qs[c]["q1"]) or 1.0 for c in columns}
     scaled = wide.select("app_id", "name", *[((F.col(c) - centres[c]) / scales[c]).alias(c) for c in columns])

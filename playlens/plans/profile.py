@@ -147,9 +147,15 @@ FROM n LEFT JOIN p USING (column_name)
 
 
 def duplicate_lines(df: DataFrame, key: str = "app_id") -> DataFrame:
-    """Lines repeating an earlier line in every column, and lines repeating an id."""
+    """Lines repeating an earlier line in every column, and lines repeating an id.
+
+    Lines are told apart by a digest of 128 bits, so their texts aren't shuffled.
+    """
     lines = df.agg(F.count(F.lit(1)).alias("_lines"), F.count_distinct(F.col(key)).alias("_ids"))
-    distinct = df.distinct().agg(F.count(F.lit(1)).alias("_distinct"))
+    # Hashes pass over nulls, so the places of a line's nulls are hashed too.
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in df.columns])
+    digest = df.select(F.xxhash64(nulls, *df.columns).alias("_a"), F.xxhash64(*reversed(df.columns), nulls).alias("_b"))
+    distinct = digest.distinct().agg(F.count(F.lit(1)).alias("_distinct"))
     row = lines.crossJoin(distinct)  # one-row aggregates
     return row.select((F.col("_lines") - F.col("_distinct")).alias("duplicate_lines"),
                       (F.col("_lines") - F.col("_ids")).alias("duplicate_ids"))

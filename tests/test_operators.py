@@ -11,9 +11,10 @@ from playlens.functions.lists import ordered_pairs, parse_list_literal, split_co
 from playlens.operators.components import connected_components
 from playlens.operators.neighbours import collapse_vectors, knn_candidates
 from playlens.operators.prefix import range_buckets, running_total
-from playlens.operators.quantiles import approx_quantiles, exact_quantiles
+from playlens.operators.quantiles import approx_quantiles, exact_quantiles, imputed_quartiles
 from playlens.operators.relational import sample_n
 from playlens.plans.clustering import dbscan, k_distance
+from playlens.plans.profile import duplicate_lines
 from playlens.plans.shoppers import t_test
 from playlens.plans.studios import format_money
 
@@ -289,3 +290,25 @@ def test_materialize_writes_under_the_checkpoint_folder(spark):
     files = out.inputFiles()
     assert files and all(checkpoint_dir(spark).split(":")[-1] in f for f in files)
     assert sorted(tuple(r) for r in out.collect()) == [(1, None), (2, "b"), (2, "b")]
+
+
+def test_imputed_quartiles_match_filling_first(spark):
+    rng = np.random.default_rng(3)
+    rows, expected = [], {}
+    for n in range(1, 9):
+        for nulls in range(6):
+            values = rng.integers(0, 9, n).astype(float)
+            key = f"{n}/{nulls}"
+            rows += [(key, float(v)) for v in values] + [(key, None)] * nulls
+            expected[key] = np.quantile(np.append(values, [np.median(values)] * nulls), [0.25, 0.5, 0.75])
+    rows.append(("empty", None))
+    found = imputed_quartiles(spark.createDataFrame(rows, "k string, v double"), ["k"], "v").collect()
+    assert {r["k"] for r in found} == set(expected)
+    for r in found:
+        assert np.allclose([r["q1"], r["median"], r["q3"]], expected[r["k"]]), r
+
+
+def test_duplicate_lines_tell_nulls_apart(spark):
+    rows = [(1, "a", None), (1, None, "a"), (1, "a", None), (2, "a", ""), (2, "", "a"), (None, None, None), (None, None, None)]
+    found = duplicate_lines(spark.createDataFrame(rows, "app_id long, x string, y string")).first()
+    assert (found["duplicate_lines"], found["duplicate_ids"]) == (2, 5)
