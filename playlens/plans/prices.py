@@ -160,24 +160,28 @@ def store_price_index(quotes: DataFrame) -> DataFrame:
     change = F.when(both, F.log("now.quote") - F.log("last.quote"))
     holds = (F.col("now.quote") > 0).cast("long")
 
-    def entry(at, step, counted, moved):
-        return F.struct(at.cast("int").alias("week"), step.alias("step"), counted.cast("long").alias("counted"), moved.alias("moved"))
+    def entry(at, step, counted, moved, quoted=False):
+        return F.struct(at.cast("int").alias("week"), F.lit(quoted).alias("quoted"), step.alias("step"), counted.cast("long").alias("counted"), moved.alias("moved"))
 
     none = F.lit(None).cast("double")
-    entries = F.array(entry(F.col("week"), F.lit(0).cast("long"), both, change), entry(F.col("week") + 1, holds, F.lit(0), none),
+    entries = F.array(entry(F.col("week"), F.lit(0).cast("long"), both, change, quoted=True), entry(F.col("week") + 1, holds, F.lit(0), none),
                       entry(F.col("next_week"), -holds, F.lit(0), none))
     weekly = ends.select(F.inline(entries)).where("week is not null").groupBy("week").agg(
-        F.sum("step").alias("step"), F.sum("counted").alias("counted"), F.count_if(F.col("moved") > 0).alias("raised"),
+        F.max("quoted").alias("quoted"), F.sum("step").alias("step"), F.sum("counted").alias("counted"), F.count_if(F.col("moved") > 0).alias("raised"),
         F.count_if(F.col("moved") < 0).alias("cut"), F.coalesce(F.sum("moved"), F.lit(0.0)).alias("moved"))
-    span = quotes.agg(F.min("week").alias("first"), F.max("week").alias("last")).where("first is not null")
-    weeks = span.select(F.explode(F.sequence("first", "last")).alias("week")).join(weekly, "week", "left")
-    # One row per week: these windows are bounded by the length of the history.
-    upto = Window.orderBy("week").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    games = F.sum(F.coalesce("step", F.lit(0))).over(upto) + F.coalesce("counted", F.lit(0))
-    weeks = weeks.withColumn("games", games.cast("long")).withColumn("level", F.when(F.col("games") > 0, F.coalesce("moved", F.lit(0.0)) / F.col("games")).otherwise(0.0))
-    return weeks.select(
-        F.date_add(monday, F.col("week") * 7).alias("week_start"), "games", F.coalesce("raised", F.lit(0)).cast("long").alias("raised"),
-        F.coalesce("cut", F.lit(0)).cast("long").alias("cut"), F.exp("level").alias("ratio"), (100.0 * F.exp(F.sum("level").over(upto))).alias("price_index"))
+    # One row per week from here on: these windows are bounded by the length of the history.
+    order = Window.orderBy("week")
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    weekly = weekly.withColumns({
+        "last_week": F.max(F.when(F.col("quoted"), F.col("week"))).over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        "until": F.coalesce(F.lead("week").over(order) - 1, F.col("week"))}).where("week <= last_week")
+    changes = ("step", "counted", "raised", "cut", "moved")
+    weeks = weekly.withColumn("_week", F.explode(F.sequence("week", "until")))  # weeks in which nothing happened, too
+    weeks = weeks.select(F.col("_week").alias("week"), *[F.when(F.col("_week") == F.col("week"), F.col(c)).otherwise(0).alias(c) for c in changes])
+    weeks = weeks.withColumn("games", (F.sum("step").over(upto) + F.col("counted")).cast("long"))
+    weeks = weeks.withColumn("level", F.when(F.col("games") > 0, F.col("moved") / F.col("games")).otherwise(0.0))
+    return weeks.select(F.date_add(monday, F.col("week") * 7).alias("week_start"), "games", "raised", "cut",
+                        F.exp("level").alias("ratio"), (100.0 * F.exp(F.sum("level").over(upto))).alias("price_index"))
 
 
 def store_price_index_job(spark: SparkSession, root: str) -> DataFrame:
