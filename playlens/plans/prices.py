@@ -152,8 +152,10 @@ def store_price_index(quotes: DataFrame) -> DataFrame:
     """
     monday = F.lit("1970-01-05").cast("date")
     week = F.floor((F.floor(F.unix_seconds("requested_at") / 86400) - 4) / 7).cast("int")  # counted from that Monday, in any time zone
-    quotes = quotes.where("quote is not null and requested_at is not null").withColumn("week", week)
-    ends = quotes.groupBy("app_id", "week").agg(F.max_by(F.struct("quote", "currency"), newest_first()).alias("now"))
+    # A filter on quotes would be moved below the parsing of responses and parse each of them again, so nulls go here.
+    newest = F.when(F.col("quote").isNotNull(), newest_first())
+    ends = quotes.where("requested_at is not null").withColumn("week", week).groupBy("app_id", "week").agg(
+        F.max_by(F.struct("quote", "currency"), newest).alias("now")).where("now is not null")
     order = Window.partitionBy("app_id").orderBy("week")
     ends = ends.withColumns({"last": F.lag("now").over(order), "next_week": F.lead("week").over(order)})
     both = F.coalesce((F.col("now.quote") > 0) & (F.col("last.quote") > 0) & F.col("now.currency").eqNullSafe(F.col("last.currency")), F.lit(False))
