@@ -65,9 +65,10 @@ def newest_first() -> Column:
 
 def latest_quotes(parsed: DataFrame) -> DataFrame:
     """The newest non-null quote per game (map-side partial aggregation per key)."""
-    quotes = parsed.where(F.col("quote").isNotNull())
-    best = F.max_by(F.struct("quote", "currency", "requested_at", "response_id"), newest_first())
-    return quotes.groupBy("app_id").agg(best.alias("_q")).select(
+    # A filter on quotes would be moved below the parsing of responses and parse each of them again, so nulls go here.
+    newest = F.when(F.col("quote").isNotNull(), newest_first())
+    best = F.max_by(F.struct("quote", "currency", "requested_at", "response_id"), newest)
+    return parsed.groupBy("app_id").agg(best.alias("_q")).where("_q is not null").select(
         "app_id", F.col("_q.quote").alias("price"), F.col("_q.currency").alias("currency"),
         F.col("_q.requested_at").alias("requested_at"), F.col("_q.response_id").alias("response_id"))
 
