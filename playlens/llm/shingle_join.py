@@ -111,7 +111,7 @@ def deal_out(rows: DataFrame, sizes: DataFrame, group: str, limit: int) -> DataF
     About ``LEADERS`` rows of a cut group are in all of its parts.  ``label`` tells rows apart.
     """
     parts = F.ceil(F.col("_total") / limit).cast("int")
-    leads = F.shiftrightunsigned(F.xxhash64(F.lit(3), "id"), 11) * F.col("_rows") < LEADERS * float(1 << 53)
+    leads = F.shiftrightunsigned(F.xxhash64(F.lit(3), "id"), 11) / float(1 << 53) * F.col("_rows") < LEADERS
     part = F.when((parts > 1) & leads, F.sequence(F.lit(0), parts - 1)).otherwise(F.array(F.pmod(F.xxhash64("id"), parts).cast("int")))
     dealt = rows.join(sizes, group).withColumn("part_a", F.explode(part))
     return dealt.withColumn("part_b", F.lit(0)).withColumn("label", F.xxhash64("id")).drop("_rows", "_total")
