@@ -30,7 +30,8 @@ from playlens.llm.text_arrays import character_starts, inner_hashes, mix, one_ch
 from playlens.session import materialize
 
 MIN_BYTES = 20
-BROADCAST_ROWS = 100_000
+# Lines whose places may be sent to every task, some 10 MB.
+BROADCAST_LINES = 200_000
 
 
 def line_places(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -97,7 +98,7 @@ def find_repeated_lines(docs: DataFrame, min_bytes: int = MIN_BYTES, id_col: str
     sifted = halves.join(shared, "half").select("digest").distinct()
     wanted = distinct.join(sifted, "digest").groupBy(F.col("first.id").alias("_id")).agg(F.collect_list(F.struct("digest", F.col("first.line").alias("line"))).alias("_wanted"))
     wanted = materialize(wanted, "line_texts")
-    if wanted.count() <= BROADCAST_ROWS:
+    if (wanted.agg(F.sum(F.size("_wanted"))).first()[0] or 0) <= BROADCAST_LINES:
         wanted = F.broadcast(wanted)
 
     def as_known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,7 +122,8 @@ def find_repeated_lines(docs: DataFrame, min_bytes: int = MIN_BYTES, id_col: str
     variants = texts.mapInArrow(vary, f"key long, side int, place struct<id: {kind}, line: int>, digest long")
     earliest = variants.groupBy("key").agg(*[F.min(F.when(F.col("side") == k, F.col("place"))).alias(f"side_{k}") for k in range(3)], F.count(F.lit(1)).alias("n")).where("n > 1")
     met = F.when(F.col("side") == 0, F.col("side_1")).when(F.col("side") == 1, F.col("side_0")).otherwise(F.col("side_2"))
-    near = variants.join(earliest, "key").withColumn("origin", met).where(F.col("origin") < F.col("place")).groupBy("digest").agg(F.min("origin").alias("origin"))
+    # A line has hundreds of variants, which Spark's estimate of their size leaves out: without the hint it may broadcast them all.
+    near = variants.join(earliest.hint("merge"), "key").withColumn("origin", met).where(F.col("origin") < F.col("place")).groupBy("digest").agg(F.min("origin").alias("origin"))
     near = near.join(texts.select("digest", "text"), "digest").join(texts.select(F.col("place").alias("origin"), F.col("text").alias("other")), "origin")
     near = near.where(F.levenshtein("text", "other") <= 1).select("digest", "origin")
 

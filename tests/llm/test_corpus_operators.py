@@ -252,6 +252,11 @@ def test_repeated_lines_match_brute_force(spark, docs, none):
     assert near_lines.find_repeated_lines(docs).count() > 0 and near_lines.find_repeated_lines(none).count() == 0
 
 
+def test_variants_of_lines_are_not_broadcast(spark, docs):
+    plan = near_lines.find_repeated_lines(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [key" in plan and "BroadcastHashJoin [key" not in plan
+
+
 def test_nearest_vectors_match_brute_force(spark):
     draw = np.random.default_rng(10)
     x = draw.normal(size=(300, 12)).astype(np.float32)
