@@ -152,7 +152,8 @@ def dbscan_points(points: DataFrame, eps: float, min_samples: int, dim: int) ->
     # 3. Border points.
     cluster_boxes = core_boxes.join(node_cluster, "_node")
     loose = flagged.where(~F.col("core")).select("pid", *xs, *cells)
-    rows = _neighbour_cells(loose, dim, reach, side, eps).join(cluster_boxes, keys).withColumns({"_near": near, "_far": far})
+    # Shuffled by name: Spark's estimate leaves out that each point has a row for every cell around it.
+    rows = _neighbour_cells(loose, dim, reach, side, eps).join(cluster_boxes.hint("merge"), keys).withColumns({"_near": near, "_far": far})
     held = rows.where(F.col("_far") <= inside).select("pid", "cluster")
     probe = rows.where((F.col("_far") > inside) & (F.col("_near") <= outside)).select("pid", "cluster", *xs, *keys)
     touched = probe.join(_targets(core, dim, []), keys).where(_point_distance(dim) <= eps).select("pid", "cluster")
