@@ -2,15 +2,17 @@
 
 import datetime as dt
 import os
+import tracemalloc
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from playlens.functions.lists import parse_list_literal
-from playlens.operators import cell_tree
+from playlens.operators import cell_tree, neighbours
 from playlens.operators.components import connected_components
 from playlens.plans import clustering, facets, kmeans
+from playlens.session import materialize
 from playlens.sources.prices import parse_responses
 
 
@@ -133,3 +135,27 @@ def test_only_whole_json_objects_give_a_price(spark):
     found = parse_responses(spark.createDataFrame(rows, "response_id long, app_id long, requested_at timestamp, landed_at timestamp, status_code int, body string"))
     got = {r["response_id"]: (r["outcome"], r["quote"]) for r in found.collect()}
     assert got == {k: (outcome, 2.5 if outcome == "priced" else None) for k, outcome in enumerate(bodies.values())}
+
+
+def test_cell_tree_takes_little_driver_memory(spark):
+    points = spark.range(0, 20_000, 1, 4).select((F.col("id") % 3).cast("int").alias("group"), *[F.randn(i).alias(f"x{i}") for i in range(3)])
+    tracemalloc.start()
+    tree = cell_tree.cell_tree(points, 3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(tree.group) > 20_000 and peak / len(tree.group) < 400
+
+
+def test_searching_points_are_not_broadcast_with_all_their_cells(spark, monkeypatch):
+    plans = []
+
+    def written(df, job):
+        plans.append((job, df._jdf.queryExecution().executedPlan().toString()))
+        return materialize(df, job)
+
+    monkeypatch.setattr(neighbours, "materialize", written)
+    points = spark.range(3000).select(F.col("id").alias("pid"), F.array(*[F.randn(i) for i in range(3)]).alias("vec"), F.lit(1).alias("w"))
+    found = neighbours.knn_candidates(points, 5, 3, own="others", lists=False)
+    assert found.select("pid").distinct().count() == 3000
+    first = next(plan for job, plan in plans if job == "knn_found")
+    assert "SortMergeJoin [lvl" in first and "BroadcastHashJoin [lvl" not in first
