@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from playlens.functions.lists import ordered_pairs, parse_list_literal, split_comma_list
 from playlens.operators.components import connected_components
+from playlens.operators import blocks
 from playlens.operators.neighbours import collapse_vectors, knn_candidates
 from playlens.operators.prefix import range_buckets, running_total
 from playlens.operators.quantiles import approx_quantiles, exact_quantiles, imputed_quartiles
@@ -312,3 +313,20 @@ def test_duplicate_lines_tell_nulls_apart(spark):
     rows = [(1, "a", None), (1, None, "a"), (1, "a", None), (2, "a", ""), (2, "", "a"), (None, None, None), (None, None, None)]
     found = duplicate_lines(spark.createDataFrame(rows, "app_id long, x string, y string")).first()
     assert (found["duplicate_lines"], found["duplicate_ids"]) == (2, 5)
+
+
+def test_kth_distances_across_blocks_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK", 50)
+    rng = np.random.default_rng(5)
+    # A dense core, a haze around it, and a line of points that share two coordinates.
+    x = np.concatenate([rng.normal(0, 0.01, (500, 3)), rng.normal(0, 3, (150, 3)), np.stack([np.arange(150.0), np.ones(150), np.ones(150)], axis=1)])
+    w = rng.integers(1, 4, len(x))
+    points = spark.createDataFrame([(i, v.tolist(), int(n)) for i, (v, n) in enumerate(zip(x, w))], "pid long, vec array<double>, w long")
+    got = {r["pid"]: r["kdist"] for r in blocks.kth_distances(points, 20, 3, F.col("w")).collect()}
+    assert len(got) == len(x)
+    for i, v in enumerate(x):
+        away = np.sqrt(((x - v) ** 2).sum(axis=1))
+        order = np.argsort(away)
+        assert got[i] == pytest.approx(away[order][np.argmax(np.cumsum(w[order]) >= 20)], abs=1e-12)
+    few = blocks.kth_distances(points.limit(3), 20, 3, F.col("w")).collect()
+    assert [r["kdist"] for r in few] == [None] * 3
