@@ -3,8 +3,9 @@
 A document is described by shares: of capitals, digits and signs among its bytes, of words that repeat the
 word before or an earlier one, of words that end in a sign, of repeated lines, and the like.  For a
 document a labelled good and b labelled bad, the model says P(a is better) = sigmoid(w . (x_a - x_b));
-w minimises the logistic loss over such pairs.  Scores rank documents; the cut between good and bad is the
-quantile of the training scores at the share of bad labels.  A score is mapped to 0..1 so that the cut
+w minimises the logistic loss over such pairs.  Every labelled document is in some pair; each step of the fit adds up
+all pairs in Spark tasks.  Scores rank documents; the cut between good and bad is the quantile of all training scores
+at the share of bad labels.  A score is mapped to 0..1 so that the cut
 lies at the threshold.
 
 Cases: null and empty texts have all shares 0 and are scored like any other; if the training rows lack
@@ -13,7 +14,8 @@ good or bad labels, every document scores 1 or 0; an empty table gives an empty
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -22,10 +24,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlens.llm.text_arrays import lower_ascii, span_hashes, text_blocks, totals, words
-from playlens.llm.training_rows import fold, sample_labelled
+from playlens.llm.training_rows import fold
+from playlens.operators.quantiles import exact_quantiles
+from playlens.session import materialize
 
 THRESHOLD = 0.3
-PAIRS = 40_000
+# Documents of a group that are paired with each other, the least number of the rarer label among them, and the pairs of
+# each document of the more frequent label.
+GROUP, RARER, PARTNERS = 1000, 50, 3
+# Shares that describe a document.
+WIDTH = 32
 # Classes of bytes: lower case, capitals, digits, sentence marks, other signs, line ends, and bytes of other letters.
 _CLASSES = bytes(1 if 97 <= b <= 122 else 2 if 65 <= b <= 90 else 3 if 48 <= b <= 57 else 4 if b in b".,;:?'\"-()" else 6 if b == 10 else 5 if 33 <= b <= 126 else 7 if b >= 128 else 0 for b in range(256))
 
@@ -69,28 +77,110 @@ def features(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.concatenate([shape, np.sqrt(shape)], axis=1)
 
 
-def fit_quality(sample: pa.Table, threshold: float = THRESHOLD, pairs: int = PAIRS, penalty: float = 1e-3, steps: int = 25) -> QualityModel:
-    """Fit a ranking to labelled documents (columns ``text`` and ``label``, 1 for good)."""
-    labels = sample["label"].to_numpy()
-    rows = [features(data, offsets) for _, _, data, offsets in text_blocks(sample["text"])]
-    x = np.concatenate(rows) if rows else np.zeros((0, 32))
-    good, bad = np.flatnonzero(labels == 1), np.flatnonzero(labels != 1)
-    if not len(good) or not len(bad):
-        return QualityModel(np.zeros(x.shape[1]), np.ones(x.shape[1]), np.zeros(x.shape[1]), -np.inf if len(good) else np.inf, 1.0)
-    centre, spread = x.mean(axis=0), x.std(axis=0) + 1e-3
-    x = (x - centre) / spread
-    draw = np.random.default_rng(11)
-    better = x[draw.choice(good, pairs)] - x[draw.choice(bad, pairs)]
-    weights = np.zeros(x.shape[1])
+def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    """A column of lists of shares as a matrix."""
+    chunks = column.chunks if isinstance(column, pa.ChunkedArray) else [column]
+    return np.concatenate([np.zeros(0), *(c.flatten().to_numpy(zero_copy_only=False) for c in chunks)]).reshape(-1, WIDTH)
+
+
+def _lists(rows: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * rows.shape[1], pa.int32()), pa.array(rows.ravel()))
+
+
+def _summed(rows: DataFrame, part: Callable[[pa.RecordBatch], np.ndarray], width: int) -> np.ndarray:
+    """The sum of ``part`` over all batches; each task adds up its own and sends one row."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((1, width))
+        for batch in batches:
+            total += part(batch)
+        yield pa.RecordBatch.from_arrays([_lists(total)], names=["sums"])
+
+    sums = rows.mapInArrow(add, "sums array<double>").toArrow()["sums"]
+    return sum((chunk.flatten().to_numpy().reshape(-1, width).sum(axis=0) for chunk in sums.chunks), np.zeros(width))
+
+
+def labelled_shares(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Every labelled document as ``id, good, shares``.  Texts are read where they lie; only their shares are shuffled."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [features(data, offsets) for _, _, data, offsets in text_blocks(batch.column(1))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), _lists(np.concatenate(rows) if rows else np.zeros((0, WIDTH)))], names=["id", "shares"])
+
+    kind = docs.schema[id_col].dataType.simpleString()
+    described = docs.where(F.col(id_col).isNotNull()).select(id_col, text_col).mapInArrow(describe, f"id {kind}, shares array<double>")
+    known = labels.where(F.col("label").isNotNull()).select(F.col(id_col).alias("id"), (F.col("label") == 1).alias("good"))
+    return described.join(known, "id").select("id", "good", "shares")
+
+
+def preference_pairs(rows: DataFrame, total: int, good: int) -> DataFrame:
+    """Differences ``better`` between a good and a bad document, with every labelled document in some pair.
+
+    Documents are dealt into groups by a hash of their id.  Those of the rarer label go to as many groups as it takes for
+    all groups to hold some of them.
+    """
+    groups = max(1, total // GROUP)
+    copies = min(groups, math.ceil(groups * RARER / min(good, total - good)))
+    place, rare = F.pmod(F.xxhash64("id"), F.lit(groups)), F.col("good") == F.lit(2 * good < total)
+    places = F.when(rare, F.transform(F.sequence(F.lit(0), F.lit(copies - 1)), lambda i: (place + i) % groups)).otherwise(F.array(place))
+
+    def pair(table: pa.Table) -> pa.Table:
+        table = table.sort_by("turn")
+        x, kind = _matrix(table["shares"]), table["good"].to_numpy()
+        better, worse = x[kind], x[~kind]
+        if not len(better) or not len(worse):
+            return pa.table({"better": _lists(x[:0])})
+        turn, member = np.divmod(np.arange(PARTNERS * max(len(better), len(worse))), max(len(better), len(worse)))
+        shift = [turn, 0] if len(better) < len(worse) else [0, turn]
+        return pa.table({"better": _lists(better[(member + shift[0]) % len(better)] - worse[(member + shift[1]) % len(worse)])})
+
+    dealt = rows.select("good", "shares", F.xxhash64(F.lit(7), "id").alias("turn"), F.explode(places).alias("group"))
+    return dealt.groupBy("group").applyInArrow(pair, "better array<double>")
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame, penalty: float = 1e-3, steps: int = 25, id_col: str = "doc_id", text_col: str = "text") -> QualityModel:
+    """Fit a ranking to all documents that ``labels`` (id and ``label``, 1 for good) knows."""
+    rows = materialize(labelled_shares(docs, labels, id_col, text_col), "quality_shares")
+
+    def moments(batch: pa.RecordBatch) -> np.ndarray:
+        x = _matrix(batch.column(1))
+        return np.concatenate([[len(x), batch.column(0).to_numpy(zero_copy_only=False).sum()], x.sum(axis=0), (x * x).sum(axis=0)])
+
+    sums = _summed(rows.select("good", "shares"), moments, 2 + 2 * WIDTH)
+    total, good = int(sums[0]), int(sums[1])
+    if good in (0, total):
+        return QualityModel(np.zeros(WIDTH), np.ones(WIDTH), np.zeros(WIDTH), -np.inf if good else np.inf, 1.0)
+    centre = sums[2 : 2 + WIDTH] / total
+    spread = np.sqrt(np.maximum(sums[2 + WIDTH :] / total - centre * centre, 0)) + 1e-3
+    pairs = materialize(preference_pairs(rows, total, good), "quality_pairs")
+    weights = np.zeros(WIDTH)
     for _ in range(steps):  # Newton's method
-        chance = 1 / (1 + np.exp(-np.clip(better @ weights, -30, 30)))
-        slope = better.T @ (1 - chance) / pairs - penalty * weights
-        bend = (better * (chance * (1 - chance))[:, None]).T @ better / pairs + penalty * np.eye(len(weights))
+
+        def slopes(batch: pa.RecordBatch, weights: np.ndarray = weights) -> np.ndarray:
+            better = _matrix(batch.column(0)) / spread
+            chance = 1 / (1 + np.exp(-np.clip(better @ weights, -30, 30)))
+            bend = (better * (chance * (1 - chance))[:, None]).T @ better
+            return np.concatenate([[len(better)], better.T @ (1 - chance), bend.ravel()])
+
+        sums = _summed(pairs, slopes, 1 + WIDTH + WIDTH * WIDTH)
+        slope = sums[1 : 1 + WIDTH] / sums[0] - penalty * weights
+        bend = sums[1 + WIDTH :].reshape(WIDTH, WIDTH) / sums[0] + penalty * np.eye(WIDTH)
         move = np.linalg.solve(bend, slope)
-        weights += move * min(1.0, 2.0 / max(np.abs(move).max(), 1e-9))
-    scores = np.sort(x @ weights)
-    cut = float(np.quantile(scores, len(bad) / len(labels), method="midpoint"))
-    width = float(np.median(np.abs((x @ weights) - cut))) / 3 + 1e-9
+        weights = weights + move * min(1.0, 2.0 / max(np.abs(move).max(), 1e-9))
+        if np.abs(move).max() < 1e-6:
+            break
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(((_matrix(batch.column(0)) - centre) / spread) @ weights)], names=["place"])
+
+    places = materialize(rows.select("shares").mapInArrow(place, "place double"), "quality_places")
+    # The cut lies midway between the two scores around the share of bad labels.
+    position = (total - good) / total * (total - 1)
+    ends = exact_quantiles(places, [], "place", {"low": math.floor(position) / (total - 1), "high": math.ceil(position) / (total - 1)}).first()
+    cut = (ends["low"] + ends["high"]) / 2
+    width = exact_quantiles(places.select(F.abs(F.col("place") - cut).alias("off")), [], "off", {"middle": 0.5}).first()["middle"] / 3 + 1e-9
     return QualityModel(centre, spread, weights, cut, width)
 
 
@@ -116,8 +206,8 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = THRES
 
 def train_quality(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out: int = 0, id_col: str = "doc_id") -> QualityModel:
     """Fit a model to the labelled documents outside the held-out fold."""
-    known = labels.where(fold(id_col, folds) != held_out).select(id_col, F.col("quality").alias("label"))
-    return fit_quality(sample_labelled(docs, known, id_col=id_col))
+    seen = fold(id_col, folds) != held_out
+    return fit_quality(docs.where(seen), labels.where(seen).select(id_col, F.col("quality").alias("label")), id_col=id_col)
 
 
 def quality_ranking_job(spark: SparkSession, root: str) -> DataFrame:

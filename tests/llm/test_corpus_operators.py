@@ -368,3 +368,13 @@ def test_one_row_of_each_group_of_similar_texts_stays(spark):
     without_id = [r for r in found if r[1] and r[1].startswith(b)]
     assert len(without_id) == 1 and without_id[0][2] == "x"
     assert sorted(map(str, set(found) - set(without_id))) == sorted(map(str, [(5, a, "x"), (5, c, "x"), (3, d, "x"), (None, e, "x"), (8, None, "x"), (6, "", "x")])) and len(found) == 7
+
+
+def test_quality_is_learned_from_every_labelled_document(spark):
+    rows = spark.range(9000).selectExpr("id as doc_id", "if(id % 3000 = 7, 'BUY NOW!! $$$', concat('plain words about topic ', id % 7, '.')) as text", "if(id % 3000 = 7, 0, 1) as label")
+    shares = quality_ranking.labelled_shares(rows, rows)
+    assert shares.count() == 9000
+    # Three bad documents among thousands: each good one is still compared with some of them, three times.
+    assert quality_ranking.preference_pairs(shares, 9000, 8997).count() == 3 * 8997
+    model = quality_ranking.fit_quality(rows, rows)
+    assert quality_ranking.score_quality(rows, model).where("predicted = 0").count() == 3
