@@ -1,20 +1,15 @@
 """Exact density clustering (DBSCAN) on low-dimensional weighted points.
 
 The space is cut into cells of side ``eps / sqrt(d)``, so any two points of
-one cell lie within ``eps`` of each other.  Most decisions are then taken
-between a point and a whole cell, using the bounding box of the cell's
-points: when the farthest corner of the box is within ``eps`` every point of
-the cell is, and when the nearest face is beyond ``eps`` none is.  Only the
-undecided point-cell rows are expanded to point pairs, so a dense region
-costs one row per point and neighbouring cell, not one per pair of points.
-
-1. Core points: a cell holding ``min_samples`` weight makes all its points
-   core.  A point of a lighter cell adds up whole cells inside its ball and
-   counts the points of partly covered cells one by one.
+one cell lie within ``eps`` of each other.
+
+1. Core points: those whose distance to ``min_samples`` weight is at most
+   ``eps``.
 2. Clusters: core points of one cell share a cluster.  Two core cells are
    linked when some core point of one lies within ``eps`` of some core point
-   of the other: a point whose ball holds the other cell's core box links at
-   once, and point pairs are checked only for cell pairs still unlinked.
+   of the other.  The outermost points of each cell, two for each axis, find
+   most links.  Other points are compared only between cells which these
+   links leave in different components, and only near the other cell's box.
    Clusters are the connected components of the cell graph.
 3. Border points: a non-core point within ``eps`` of a core point takes the
    smallest cluster number among such core points; the rest are noise.
@@ -28,6 +23,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playlens.operators.blocks import kth_distances
 from playlens.operators.components import connected_components
 from playlens.operators.prefix import running_total
 from playlens.session import materialize
@@ -92,6 +88,19 @@ def _targets(points: DataFrame, dim: int, names: list[str]) -> DataFrame:
                          *[F.col(f"x{i}").alias(f"y{i}") for i in range(dim)], *names)
 
 
+def _cells_apart(boxes: DataFrame, dim: int, reach: int, outside: float) -> DataFrame:
+    """Pairs ``node, other`` of cells in different components whose boxes, ``a_`` and ``b_``, come within ``outside``."""
+    keys = [f"n{i}" for i in range(dim)]
+    ends = [f"{end}{i}" for end in ("lo", "hi") for i in range(dim)]
+    one = boxes.select(F.col("_node").alias("node"), F.col("component").alias("_a"), *keys, *[F.col(e).alias(f"a_{e}") for e in ends],
+                       F.explode(_offsets(dim, reach, True)).alias("_o"))
+    one = one.withColumns({k: F.col(k) + F.col(f"_o.o{i}") for i, k in enumerate(keys)}).drop("_o")
+    two = boxes.select(F.col("_node").alias("other"), F.col("component").alias("_b"), *keys, *[F.col(e).alias(f"b_{e}") for e in ends])
+    gaps = [F.greatest(F.col(f"a_lo{i}") - F.col(f"b_hi{i}"), F.col(f"b_lo{i}") - F.col(f"a_hi{i}"), F.lit(0.0)) for i in range(dim)]
+    found = one.join(two, keys).where("node < other AND _a != _b").where(F.sqrt(sum((g * g for g in gaps), F.lit(0.0))) <= outside)
+    return materialize(found.select("node", "other", *[f"{x}_{e}" for x in "ab" for e in ends]), "dbscan_apart")
+
+
 def dbscan_points(points: DataFrame, eps: float, min_samples: int, dim: int) -> DataFrame:
     """Density labels of weighted points ``pid, vec, w``: ``pid, cluster, core`` (noise is -1).
 
@@ -112,45 +121,41 @@ def dbscan_points(points: DataFrame, eps: float, min_samples: int, dim: int) ->
     base = materialize(points.select(
         "pid", "w", *[F.col("vec")[i].cast("double").alias(f"x{i}") for i in range(dim)],
         *[F.floor(F.col("vec")[i] / F.lit(side)).cast("long").alias(f"c{i}") for i in range(dim)]), "dbscan_points")
-    weights = base.groupBy(*cells).agg(F.sum("w").alias("_cw"))
 
     # 1. Core points.
-    light = base.join(weights.where(F.col("_cw") < min_samples), cells).select("pid", *xs, *cells)
-    rows = _neighbour_cells(light, dim, reach, side, eps).join(_boxes(base, dim, [F.sum("w").alias("_nw")]), keys)
-    near, far = _box_distances(dim)
-    rows = rows.withColumns({"_near": near, "_far": far})
-    whole = rows.where(F.col("_far") <= inside).groupBy("pid").agg(F.sum("_nw").alias("_n"))
-    partial = rows.where((F.col("_far") > inside) & (F.col("_near") <= outside)).select("pid", *xs, *keys)
-    counted = partial.join(_targets(base, dim, [F.col("w").alias("_tw")]), keys).where(
-        _point_distance(dim) <= eps).groupBy("pid").agg(F.sum("_tw").alias("_n"))
-    reached = whole.unionByName(counted).groupBy("pid").agg(F.sum("_n").alias("_n"))
-    light_core = reached.where(F.col("_n") >= min_samples).select("pid", F.lit(True).alias("_core"))
-    flagged = base.join(weights, cells).join(light_core, "pid", "left").withColumn(
-        "core", (F.col("_cw") >= min_samples) | F.coalesce(F.col("_core"), F.lit(False)))
-    flagged = materialize(flagged.select("pid", *xs, *cells, "core"), "dbscan_flags")
+    reached = kth_distances(points, min_samples, dim, own=F.col("w")).where(F.col("kdist") <= eps).select("pid", F.lit(True).alias("_core"))
+    flagged = base.join(reached, "pid", "left").select("pid", *xs, *cells, F.coalesce("_core", F.lit(False)).alias("core"))
+    flagged = materialize(flagged, "dbscan_flags")
 
     # 2. Clusters of core cells.
     core = flagged.where("core")
-    core_boxes = _boxes(core, dim, [F.min("pid").alias("_node")])
+    outer = F.array_distinct(F.array(*[f(F.struct(*xs), x) for f in (F.min_by, F.max_by) for x in xs]))
+    core_boxes = materialize(_boxes(core, dim, [F.min("pid").alias("_node"), outer.alias("_outer")]), "dbscan_cells")
     nodes = core_boxes.select(*keys, "_node")
     own = core.join(nodes.select(*[F.col(k).alias(c) for k, c in zip(keys, cells)], F.col("_node").alias("node")), cells)
-    rows = _neighbour_cells(own.select("node", *xs, *cells), dim, reach, side, eps, skip_origin=True).join(
-        core_boxes, keys)
-    rows = rows.where(F.col("node") < F.col("_node")).withColumns({"_near": near, "_far": far})
-    sure = rows.where(F.col("_far") <= inside).select("node", F.col("_node").alias("other")).distinct()
-    unsure = rows.where((F.col("_far") > inside) & (F.col("_near") <= outside)).select(
-        "node", F.col("_node").alias("other"), *xs, *keys).join(sure, ["node", "other"], "left_anti")
-    checked = unsure.join(_targets(core, dim, []), keys).where(_point_distance(dim) <= eps).select(
-        "node", "other").distinct()
-    edges = sure.unionByName(checked).select(F.col("node").alias("src"), F.col("other").alias("dst"))
-    comps = connected_components(nodes.select(F.col("_node").alias("id")), edges)
+    ends = core_boxes.select(F.col("_node").alias("node"), *[F.col(k).alias(c) for k, c in zip(keys, cells)], F.explode("_outer").alias("_p")).select("node", *cells, "_p.*")
+    sure = _neighbour_cells(ends, dim, reach, side, eps, skip_origin=True).select("node", *xs, *keys).join(
+        _targets(ends, dim, [F.col("node").alias("other")]), keys).where(F.col("node") < F.col("other")).where(
+        _point_distance(dim) <= eps).select("node", "other").distinct()
+    ids = nodes.select(F.col("_node").alias("id"))
+    joined = materialize(connected_components(ids, sure.select(F.col("node").alias("src"), F.col("other").alias("dst"))), "dbscan_joined")
+    apart = _cells_apart(core_boxes.drop("_outer").join(joined.withColumnRenamed("id", "_node"), "_node"), dim, reach, outside)
+    near, far = _box_distances(dim)
+    sides = []
+    for end, box in (("node", "b"), ("other", "a")):  # the points of one cell that may reach the other's box
+        bounds = [F.col(f"{box}_{side_}{i}").alias(f"{side_}{i}") for side_ in ("lo", "hi") for i in range(dim)]
+        some = own.withColumnRenamed("node", end).join(apart.select("node", "other", *bounds), end)
+        sides.append(some.where(near <= outside).select("node", "other", *xs))
+    met = sides[0].join(sides[1].withColumnsRenamed({x: f"y{i}" for i, x in enumerate(xs)}), ["node", "other"])
+    met = met.where(_point_distance(dim) <= eps).select(F.col("node").alias("src"), F.col("other").alias("dst")).distinct()
+    comps = connected_components(ids, joined.select(F.col("id").alias("src"), F.col("component").alias("dst")).unionByName(met))
     numbered = running_total(comps.select("component").distinct(), [F.col("component")], None,
                              rank_col="_rank").select("component", (F.col("_rank") - 1).cast("int").alias("cluster"))
     node_cluster = comps.join(numbered, "component").select(F.col("id").alias("_node"), "cluster")
     core_labels = own.join(node_cluster.withColumnRenamed("_node", "node"), "node").select("pid", "cluster")
 
     # 3. Border points.
-    cluster_boxes = core_boxes.join(node_cluster, "_node")
+    cluster_boxes = core_boxes.drop("_outer").join(node_cluster, "_node")
     loose = flagged.where(~F.col("core")).select("pid", *xs, *cells)
     # Shuffled by name: Spark's estimate leaves out that each point has a row for every cell around it.
     rows = _neighbour_cells(loose, dim, reach, side, eps).join(cluster_boxes.hint("merge"), keys).withColumns({"_near": near, "_far": far})
