@@ -13,8 +13,9 @@ costs one row per point and neighbouring cell, not one per pair of points.
    counts the points of partly covered cells one by one.
 2. Clusters: core points of one cell share a cluster.  Two core cells are
    linked when some core point of one lies within ``eps`` of some core point
-   of the other: a point whose ball holds the other cell's core box links at
-   once, and point pairs are checked only for cell pairs still unlinked.
+   of the other.  Cells meet in tiles, each cell as one row: its outermost
+   points, two for each axis, find most links.  Points are compared only
+   between close cells which these links leave in different components.
    Clusters are the connected components of the cell graph.
 3. Border points: a non-core point within ``eps`` of a core point takes the
    smallest cluster number among such core points; the rest are noise.
@@ -24,7 +25,10 @@ from __future__ import annotations
 
 import itertools
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +39,8 @@ from playlens.session import materialize
 # Cells are a hair narrower than eps / sqrt(d) so rounding never makes a
 # cell's diameter exceed eps; box tests leave the same slack on each side.
 _SLACK = 1e-9
+# Cells of a tile along each axis; at least twice as many as a neighbour can be away.
+_TILE = 16
 
 
 def _offsets(dim: int, reach: int, skip_origin: bool = False) -> Column:
@@ -92,6 +98,78 @@ def _targets(points: DataFrame, dim: int, names: list[str]) -> DataFrame:
                          *[F.col(f"x{i}").alias(f"y{i}") for i in range(dim)], *names)
 
 
+def _in_tiles(cells: DataFrame, dim: int, reach: int):
+    """Cells grouped by ``tile``: those in it and those up to ``reach`` around it."""
+    corners = [F.array(*[F.floor((F.col(f"n{i}") + F.lit(s)) / F.lit(_TILE)) for i, s in enumerate(shift)])
+               for shift in itertools.product((-reach, reach), repeat=dim)]
+    return cells.withColumn("tile", F.explode(F.array_distinct(F.array(*corners)))).groupBy("tile")
+
+
+def _columns(table: pa.Table, name: str, dim: int) -> np.ndarray:
+    return np.stack([table[f"{name}{i}"].to_numpy() for i in range(dim)], axis=1)
+
+
+def _close_cells(tile: pa.Table, dim: int, reach: int, within: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row numbers of cells whose boxes come ``within`` that distance; over all tiles, each pair comes once."""
+    cell, low, high = (_columns(tile, name, dim) for name in ("n", "lo", "hi"))
+    own = np.flatnonzero((cell // _TILE == tile["tile"][0].as_py()).all(axis=1))
+    place = cell - cell.min(axis=0) + reach
+    at = np.full(place.max(axis=0) + reach + 1, -1)
+    at[tuple(place.T)] = np.arange(len(cell))
+    for offset in itertools.product(range(-reach, reach + 1), repeat=dim):
+        if offset > (0,) * dim:
+            other = at[tuple((place[own] + offset).T)]
+            a, b = own[other >= 0], other[other >= 0]
+            gap = np.maximum(np.maximum(low[a] - high[b], low[b] - high[a]), 0)
+            close = np.sqrt((gap**2).sum(axis=1)) <= within
+            yield a[close], b[close]
+
+
+def _lowest_linked(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``count`` rows the lowest row that the links ``a - b`` lead to."""
+    lowest = np.arange(count)
+    while True:  # rows only fall
+        low, found = np.minimum(lowest[a], lowest[b]), lowest.copy()
+        np.minimum.at(found, lowest[a], low)
+        np.minimum.at(found, lowest[b], low)
+        found = found[found]
+        if (found == lowest).all():
+            return lowest
+        lowest = found
+
+
+def _outer_links(cells: DataFrame, dim: int, reach: int, eps: float) -> DataFrame:
+    """Links ``src, dst`` that join all cells of a tile whose outermost points lead to each other."""
+    def link(tile: pa.Table) -> pa.Table:
+        outer = tile["_outer"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1, dim)
+        pairs = [np.zeros((2, 0), np.int64)]
+        for a, b in _close_cells(tile, dim, reach, eps * (1.0 + _SLACK)):
+            away = np.sqrt(((outer[a][:, :, None] - outer[b][:, None]) ** 2).sum(axis=-1))
+            pairs.append(np.stack([a, b])[:, (away <= eps).any(axis=(1, 2))])
+        lowest = _lowest_linked(len(tile), *np.concatenate(pairs, axis=1))
+        node, joined = tile["_node"].to_numpy(), lowest != np.arange(len(tile))
+        return pa.table({"src": node[joined], "dst": node[lowest[joined]]})
+
+    kind = cells.schema["_node"].dataType.simpleString()
+    return _in_tiles(cells, dim, reach).applyInArrow(link, f"src {kind}, dst {kind}")
+
+
+def _cells_apart(cells: DataFrame, dim: int, reach: int, eps: float) -> DataFrame:
+    """Close cells of different components: ``node, other`` and the other's box, in both directions."""
+    ends = [f"{end}{i}" for end in ("lo", "hi") for i in range(dim)]
+
+    def part(tile: pa.Table) -> pa.Table:
+        component, found = tile["component"].to_numpy(), [np.zeros((2, 0), np.int64)]
+        for a, b in _close_cells(tile, dim, reach, eps * (1.0 + _SLACK)):
+            found.append(np.stack([a, b])[:, component[a] != component[b]])
+        a, b = np.concatenate(found, axis=1)
+        one, two = tile.take(np.concatenate([a, b])), tile.take(np.concatenate([b, a]))
+        return pa.table({"node": one["_node"], "other": two["_node"], **{e: two[e] for e in ends}})
+
+    kind = cells.schema["_node"].dataType.simpleString()
+    return _in_tiles(cells, dim, reach).applyInArrow(part, f"node {kind}, other {kind}, {', '.join(f'{e} double' for e in ends)}")
+
+
 def dbscan_points(points: DataFrame, eps: float, min_samples: int, dim: int) -> DataFrame:
     """Density labels of weighted points ``pid, vec, w``: ``pid, cluster, core`` (noise is -1).
 
@@ -131,19 +209,23 @@ def dbscan_points(points: DataFrame, eps: float, min_samples: int, dim: int) ->
 
     # 2. Clusters of core cells.
     core = flagged.where("core")
-    core_boxes = _boxes(core, dim, [F.min("pid").alias("_node")])
+    outer = F.flatten(F.array(*[end(F.array(*xs), x) for end in (F.min_by, F.max_by) for x in xs]))
+    core_cells = materialize(_boxes(core, dim, [F.min("pid").alias("_node"), outer.alias("_outer")]), "dbscan_cells")
+    core_boxes = core_cells.drop("_outer")
     nodes = core_boxes.select(*keys, "_node")
     own = core.join(nodes.select(*[F.col(k).alias(c) for k, c in zip(keys, cells)], F.col("_node").alias("node")), cells)
-    rows = _neighbour_cells(own.select("node", *xs, *cells), dim, reach, side, eps, skip_origin=True).join(
-        core_boxes, keys)
-    rows = rows.where(F.col("node") < F.col("_node")).withColumns({"_near": near, "_far": far})
-    sure = rows.where(F.col("_far") <= inside).select("node", F.col("_node").alias("other")).distinct()
-    unsure = rows.where((F.col("_far") > inside) & (F.col("_near") <= outside)).select(
-        "node", F.col("_node").alias("other"), *xs, *keys).join(sure, ["node", "other"], "left_anti")
-    checked = unsure.join(_targets(core, dim, []), keys).where(_point_distance(dim) <= eps).select(
-        "node", "other").distinct()
-    edges = sure.unionByName(checked).select(F.col("node").alias("src"), F.col("other").alias("dst"))
-    comps = connected_components(nodes.select(F.col("_node").alias("id")), edges)
+    ids = nodes.select(F.col("_node").alias("id"))
+    joined = materialize(connected_components(ids, _outer_links(core_cells, dim, reach, eps)), "dbscan_joined")
+    apart = materialize(_cells_apart(core_boxes.join(joined.withColumnRenamed("id", "_node"), "_node"), dim, reach, eps), "dbscan_apart")
+    facing = own.join(apart, "node").where(near <= outside).select("node", "other", *xs)
+    facing = materialize(facing, "dbscan_facing")
+    across = facing.where("node > other").select(
+        F.col("other").alias("node"), F.col("node").alias("other"), *[F.col(x).alias(f"y{i}") for i, x in enumerate(xs)])
+    met = facing.where("node < other").join(across, ["node", "other"]).where(_point_distance(dim) <= eps).select(
+        F.col("node").alias("src"), F.col("other").alias("dst")).distinct()
+    met = materialize(met, "dbscan_met")
+    stars = joined.select(F.col("id").alias("src"), F.col("component").alias("dst"))
+    comps = joined if met.isEmpty() else connected_components(ids, stars.unionByName(met))
     numbered = running_total(comps.select("component").distinct(), [F.col("component")], None,
                              rank_col="_rank").select("component", (F.col("_rank") - 1).cast("int").alias("cluster"))
     node_cluster = comps.join(numbered, "component").select(F.col("id").alias("_node"), "cluster")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playlens.functions.lists import ordered_pairs, parse_list_literal, split_comma_list
 from playlens.operators.components import connected_components
-from playlens.operators import blocks
+from playlens.operators import blocks, density
 from playlens.operators.neighbours import collapse_vectors, knn_candidates
 from playlens.operators.prefix import range_buckets, running_total
 from playlens.operators.quantiles import approx_quantiles, exact_quantiles, imputed_quartiles
@@ -221,6 +221,18 @@ def test_dbscan_dense_cells_match_brute_force(spark, seed, eps, m):
     assert got == _brute_dbscan(pts, eps, m)
 
 
+def test_dbscan_sends_dense_games_to_their_own_cell_only(spark, monkeypatch):
+    around, sent = density._neighbour_cells, []
+    monkeypatch.setattr(density, "_neighbour_cells", lambda points, *a, **k: sent.append(points.count()) or around(points, *a, **k))
+    # Two slanted sheets, just too far from each other, whose cells come close.
+    rng = np.random.default_rng(4)
+    x, y = rng.uniform(-1.5, 1.5, 1000), rng.uniform(0, 0.3, 1000)
+    pts = np.stack([x, y, x + np.repeat([0, 0.45], 500)], axis=1)
+    got = {r["app_id"]: (r["cluster"], r["core"]) for r in dbscan(_points(spark, pts.tolist()), 0.3, 5).collect()}
+    assert got == _brute_dbscan(pts, 0.3, 5) and {c for c, _ in got.values()} == {0, 1}
+    assert sum(sent) < len(pts) / 2
+
+
 def test_t_test_small_example(spark):
     rows = [("Female", 1), ("Female", 2), (" female ", 3), ("Male", 4), ("MALE", 5), ("Male", 6), ("Other", 9)]
     df = spark.createDataFrame(rows, "gender string, spending_score int").withColumn(
