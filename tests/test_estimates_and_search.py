@@ -79,6 +79,14 @@ def test_one_index_answers_many_queries(spark):
         assert all(math.isclose(found[k], expected[k]) for k in found)
 
 
+def test_index_holds_each_title_once_for_a_document(spark):
+    path = work_path(spark, "search_test")
+    write_index(spark.createDataFrame([(1, "Puzzle Island", "a b c d"), (1, "Other", "a b c d"), (2, None, "a")], "id long, t string, b string"), path, "id", "t", "b")
+    kept = spark.read.parquet(f"{path}/postings").where("title IS NOT NULL").select("key", "title").collect()
+    assert sorted(map(tuple, kept)) == [(1, "Other"), (1, "Puzzle Island")]
+    assert {r["key"]: r["title"] for r in search_index(spark, path, "island a").collect()} == {1: "Puzzle Island", 2: None}
+
+
 def test_index_of_an_empty_table(spark):
     path = work_path(spark, "search_test")
     write_index(spark.createDataFrame([], "id long, t string, b string"), path, "id", "t", "b")
