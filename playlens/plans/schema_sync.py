@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from playlens.plans.warehouse import (
     DEFAULT_LOAD_TIME, StarSchema, StoredSchema, build_dim_members, load_star_schema, log_violations, view_developer_stats, view_games,
-    view_genre_stats, view_monthly_sales, write_tables)
+    view_genre_stats, view_monthly_sales, write_bridges, write_tables)
 from playlens.session import materialize, work_path
 from playlens.sources.catalog import catalog_from, load_catalog
 from playlens.sources.catalog_csv import import_catalog_csv_job
@@ -60,26 +60,23 @@ def _with_new(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
     return old.unionByName(new.join(old.select(*keys), keys, "left_anti"))
 
 
-def synced_tables(loaded: StarSchema, later: StarSchema) -> dict[str, DataFrame]:
-    """The tables of the updated schema."""
+def synced_tables(loaded: StarSchema, later: StarSchema, path: str) -> dict[str, DataFrame]:
+    """Write the links of the updated schema under ``path``, and return its other tables."""
     bridges = loaded.bridges.join(later.fact.select("app_id"), "app_id", "left_anti").unionByName(later.bridges)
-    members = build_dim_members(bridges)
-    # Names that no game holds any more keep their row and key.
-    unused = loaded.dim_members.withColumn("popularity", F.when(F.col("dimension") == "tag", 0).cast("long"))
+    bridges = write_bridges(bridges, path)
     dates = later.dim_date.join(later.fact.select("date_key"), "date_key", "left_semi")
     return {
         "fact": sync_fact(loaded.fact, later.fact),
         "quarantine": later.quarantine,
         "dim_date": _with_new(loaded.dim_date, dates, ["date_key"]),
         "dim_platform": _with_new(loaded.dim_platform, later.dim_platform, ["platform_key"]),
-        "dim_members": _with_new(members, unused, ["dimension", "name"]),
-        "bridges": bridges,
+        "dim_members": build_dim_members(bridges, loaded.dim_members),
     }
 
 
 def sync_star_schema(loaded: StarSchema, later: StarSchema, path: str) -> DataFrame:
     """Write the updated tables under ``path`` and return the written fact."""
-    write_tables(synced_tables(loaded, later), path)
+    write_tables(synced_tables(loaded, later, path), path)
     return loaded.fact.sparkSession.read.parquet(f"{path}/fact")
 
 
@@ -106,7 +103,7 @@ def update_warehouse(spark: SparkSession, store: str, later: StarSchema, quotes:
     loaded = StoredSchema(spark, current_snapshot(spark, store))
     loaded.fact = loaded.fact.drop("currency", "change")
     path = new_snapshot(store)
-    tables = synced_tables(loaded, later)
+    tables = synced_tables(loaded, later, path)
     tables["fact"] = with_quotes(tables["fact"].drop("change"), loaded.fact, quotes, sync_time)
     write_tables(tables, path)
     written = StoredSchema(spark, path)

@@ -7,10 +7,11 @@ import io
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from playlens.plans.schema_sync import DEFAULT_SYNC_TIME, later_schema, sync_fact, sync_star_schema_job, update_warehouse
-from playlens.plans.warehouse import DEFAULT_LOAD_TIME, build_fact, load_star_schema, load_star_schema_job
+from playlens.plans.warehouse import DEFAULT_LOAD_TIME, build_bridges, build_dim_members, build_fact, load_star_schema, load_star_schema_job, write_bridges
 from playlens.session import work_path
 from playlens.sources.catalog import CATALOG_COLUMNS, catalog_from
 from playlens.sources.catalog_csv import FIELDS, NULL_TEXTS, import_catalog_csv, parse_records
@@ -80,6 +81,24 @@ def test_texts_agree_with_a_csv_reader(spark, data_dir, scale):
             assert row[name] == (None if text in NULL_TEXTS else text)
 
 
+def test_links_are_neither_shuffled_nor_sorted_by_dimension(spark, monkeypatch):
+    """Made-up lists with repeats, blanks and nulls."""
+    lists = "app_id long, name string, developers string, publishers string, genres array<string>, categories array<string>, tags array<string>"
+    games = spark.createDataFrame([
+        (1, "a", " X ,Y,X,, y", None, ["B", " A", "B ", "", None, "A"], [], ["t"]), (2, None, "X", "X", ["A"], ["A"], ["A"]),
+        (3, "c", "", "Z", None, ["k", "k"], ["t", "u"])], lists)
+    bridges = build_bridges(games)
+    assert "Exchange" not in bridges._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda *a: pytest.fail("parting makes each task sort its rows"))
+    stored = write_bridges(bridges, work_path(spark, "bridge_test"))
+    assert {tuple(r) for r in stored.select("dimension", "app_id", "name", "position").collect()} == {
+        ("developer", 1, "X", 0), ("developer", 1, "Y", 1), ("developer", 1, "y", 4), ("publisher", 3, "Z", 0), ("genre", 1, "B", 0),
+        ("genre", 1, "A", 1), ("category", 3, "k", 0), ("tag", 1, "t", 0), ("tag", 3, "t", 0), ("tag", 3, "u", 1)}
+    known = spark.createDataFrame([("tag", "t"), ("tag", "gone"), ("genre", "gone")], "dimension string, name string")
+    members = {(r["dimension"], r["name"]): r["popularity"] for r in build_dim_members(stored, known).collect()}
+    assert len(members) == 11 and members["tag", "t"] == 2 and members["tag", "gone"] == 0 and members["genre", "gone"] is None
+
+
 def _facts(spark, stamp, *games):
     """Fact rows of made-up games given as (app_id, name, price)."""
     raw = spark.createDataFrame([], GAME_PROFILES_SCHEMA)
