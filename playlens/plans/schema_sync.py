@@ -117,12 +117,12 @@ def update_warehouse(spark: SparkSession, store: str, later: StarSchema, quotes:
 def later_schema(spark: SparkSession, root: str, sync_time=DEFAULT_SYNC_TIME) -> StarSchema:
     """The schema of the later catalogue file, whose good records are written once."""
     rows = import_catalog_csv_job(spark, root).withColumnRenamed("record_no", "line_no")
-    return StarSchema(materialize(catalog_from(rows), "later_catalog"), sync_time)
+    return StarSchema(materialize(catalog_from(rows, whole=True), "later_catalog"), sync_time)
 
 
 def sync_star_schema_job(spark: SparkSession, root: str, load_time=DEFAULT_LOAD_TIME,
                          sync_time=DEFAULT_SYNC_TIME) -> DataFrame:
-    loaded = StarSchema(materialize(load_catalog(spark, root), "loaded_catalog"), load_time)
+    loaded = StarSchema(materialize(load_catalog(spark, root, whole=True), "loaded_catalog"), load_time)
     return sync_star_schema(loaded, later_schema(spark, root, sync_time), work_path(spark, "sync_star_schema"))
 
 

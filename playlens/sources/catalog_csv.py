@@ -49,8 +49,10 @@ def parse_records(records: DataFrame) -> DataFrame:
     """Typed fields of each (``record_no``, ``record``) row, with ``damaged``; headers are left out."""
     # The leading comma gives every field, also an empty first one, a match of its own.
     fields = F.regexp_extract_all(F.concat(F.lit(","), "record"), F.lit(f",({_FIELD})"), F.lit(1))
-    split = records.withColumn("_fields", F.when(F.col("record").rlike(_RECORD), F.transform(fields, _unwrapped)))
-    split = split.where(F.col("_fields").isNull() | (F.col("_fields")[0] != "app_id"))
+    # Headers are told by the text itself, as a filter on fields would split every record once more.
+    header = (F.startswith("record", F.lit("app_id,")) | F.startswith("record", F.lit('"app_id",'))) & F.col("record").rlike(_RECORD)
+    split = records.where(~F.coalesce(header, F.lit(False)))
+    split = split.withColumn("_fields", F.when(F.col("record").rlike(_RECORD), F.transform(fields, _unwrapped)))
     texts = split.select("record_no", "record", F.transform(
         "_fields", lambda t: F.when(~t.isin(*NULL_TEXTS), t)).alias("_texts"))
     columns, damaged = [], F.col("_texts").isNull()
@@ -64,11 +66,14 @@ def parse_records(records: DataFrame) -> DataFrame:
 
 
 def import_catalog_csv(records: DataFrame, path: str) -> DataFrame:
-    """Write good records as typed rows and damaged ones as text under ``path``; return the typed table."""
-    parsed = parse_records(records)
+    """Write good records as typed rows and damaged ones as text under ``path``; return the typed rows.
+
+    Records are parsed once, into one table, as a filter on ``damaged`` would parse them again.
+    """
+    parse_records(records).withColumn("record", F.when(F.col("damaged"), F.col("record"))).write.parquet(f"{path}/parsed")
+    parsed = records.sparkSession.read.parquet(f"{path}/parsed")
     parsed.where("damaged").select("record_no", "record").write.parquet(f"{path}/quarantine")
-    parsed.where("NOT damaged").drop("record", "damaged").write.parquet(f"{path}/rows")
-    return records.sparkSession.read.parquet(f"{path}/rows")
+    return parsed.where("NOT damaged").drop("record", "damaged")
 
 
 def import_catalog_csv_job(spark: SparkSession, root: str) -> DataFrame:

@@ -81,6 +81,19 @@ def test_texts_agree_with_a_csv_reader(spark, data_dir, scale):
             assert row[name] == (None if text in NULL_TEXTS else text)
 
 
+def test_records_are_parsed_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(text):
+        read.add(1)
+        return text
+
+    records = spark.createDataFrame([(k, _record(app_id=str(k))) for k in range(20)] + [(20, "torn"), (21, ",".join(NAMES))], CATALOG_CSV_SCHEMA)
+    records = records.withColumn("record", F.udf(counted, "string").asNondeterministic()("record"))
+    assert import_catalog_csv(records, work_path(spark, "csv_test")).count() == 20
+    assert read.value == 22
+
+
 def test_links_are_neither_shuffled_nor_sorted_by_dimension(spark, monkeypatch):
     """Made-up lists with repeats, blanks and nulls."""
     lists = "app_id long, name string, developers string, publishers string, genres array<string>, categories array<string>, tags array<string>"
