cluster_summary: most games find their neighbours within one block

Symptom: cluster_summary shuffles far more than the catalogue holds, most of it while looking for each game's k-th nearest game.
Evidence: 373 of 501 MB shuffled for 186,296 games went into lists of distances, as 19 games in 20 had to visit other blocks and their own once more.
Fix: A block's group also holds the points close around it, about as far as the k-th neighbour usually is. Only points that this does not settle visit other blocks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2706 -> 1739 s, shuffle 9.08 -> 3.90 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 1.66 GB, longest task 65 -> 38 s, peak JVM execution memory of a task 278 -> 278 MB; at 6 GB of input CPU 8564 -> 6092 s, shuffle 33.29 -> 19.22 GB, spill 0.01 -> 0.00 GB, read 10.28 -> 10.26 GB, longest task 236 -> 124 s, peak JVM execution memory of a task 387 -> 387 MB; with hot keys, at 1 GB of input CPU 2518 -> 2239 s, shuffle 9.57 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 1.70 -> 1.69 GB, longest task 65 -> 62 s, peak JVM execution memory of a task 278 -> 278 MB.

@@ -3,9 +3,9 @@
 Space is halved at medians of a sample until a block holds about ``BLOCK`` points, so dense regions get small blocks and
 sparse ones large.  The sample only says where to cut; every point takes part.
 
-1. Each block is one group: a point's k-th distance within its own block bounds the one it looks for.
-2. A point visits the other blocks whose box lies within that bound, and brings back its nearest distances there.  Most
-   points lie deep inside their block and visit none.
+1. Each block is one group, together with the points close around it: about as far as weight ``k`` reaches in the sample.
+   For most points that settles the distance, and for the others it bounds it.
+2. Those others visit each block whose box lies within that bound, and bring back their nearest distances there.
 
 What is shuffled grows with the number of points, not with how many of them lie close together.
 """
@@ -26,6 +26,8 @@ BLOCK = 2048
 # Halvings of space at most, and points of the sample for each block.
 _DEPTH, _SAMPLED = 14, 32
 _CHUNK = 1 << 19
+# Points of a block that look for other blocks together.
+_TOGETHER = 64
 # Rounding must not hide a box that just touches a point's bound.
 _SLACK = 1.0 + 1e-9
 
@@ -48,25 +50,66 @@ def _cuts(sample: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     return axis, value
 
 
-def in_blocks(points: DataFrame, xs: list[str]) -> DataFrame:
-    """``points`` with the number of their ``block``, as a table."""
+def _part_of(x: np.ndarray, axis: np.ndarray, value: np.ndarray) -> np.ndarray:
+    """The last part of the heap of cuts that each point falls into."""
+    node = np.zeros(len(x), np.int64)
+    for _ in range(len(axis).bit_length()):
+        node = 2 * node + 1 + (x[np.arange(len(x)), axis[node]] >= value[node])
+    return node
+
+
+def _margins(sample: np.ndarray, axis: np.ndarray, value: np.ndarray, nth: int) -> np.ndarray:
+    """How far around each part of the heap its group looks: 1.5 times the usual distance to the ``nth`` sampled point.
+
+    A part that is cut further has the largest margin of its own parts.
+    """
+    margin, part = np.zeros(2 * len(axis) + 1), _part_of(sample, axis, value)
+    order = np.argsort(part, kind="stable")
+    for rows in np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(order) else ():
+        away = np.sqrt(((sample[rows[:_SAMPLED], None] - sample[rows]) ** 2).sum(axis=2))
+        margin[part[rows[0]]] = 1.5 * np.median(np.sort(away, axis=1)[:, min(nth, len(rows) - 1)])
+    for node in reversed(range(len(axis))):
+        margin[node] = margin[2 * node + 1:2 * node + 3].max()
+    return np.nan_to_num(margin)
+
+
+def in_blocks(points: DataFrame, xs: list[str], k: int) -> tuple[DataFrame, DataFrame, np.ndarray]:
+    """``points`` with the number of their ``block``, as a table; the same with a row for each block close to a point; the margins.
+
+    In the second one ``home`` is the point's own block.  It lies in every other block that is no farther away than the margins of both.
+    """
     count = points.count()
     depth = min(_DEPTH, max(0, math.ceil(math.log2(max(count, 1) / BLOCK))))
     share = min(1.0, _SAMPLED * 2**depth / max(count, 1))
     drawn = F.shiftrightunsigned(F.xxhash64(F.lit(3), *xs), 11) / F.lit(float(1 << 53)) < share
     sample = points.where(drawn).select(*xs).toArrow()  # ``_SAMPLED`` rows for each block
-    axis, value = _cuts(np.stack([sample[x].to_numpy() for x in xs], axis=1), depth)
+    sample = np.stack([sample[x].to_numpy() for x in xs], axis=1)
+    axis, value = _cuts(sample, depth)
+    margin = _margins(sample, axis, value, math.ceil(k * share))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x = np.stack([batch.column(c).to_numpy() for c in xs], axis=1)
-            node = np.zeros(len(x), np.int64)
-            for _ in range(depth):
-                node = 2 * node + 1 + (x[np.arange(len(x)), axis[node]] >= value[node])
-            yield batch.append_column("block", pa.array(node))
+            yield batch.append_column("block", pa.array(_part_of(x, axis, value)))
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, home = np.stack([batch.column(c).to_numpy() for c in xs], axis=1), batch.column("block").to_numpy()
+            row, part, away = np.arange(len(x)), np.zeros(len(x), np.int64), np.zeros(len(x))
+            for level in range(1, depth + 1):
+                beyond, found = x[row, axis[part]] - value[part], []
+                for half, outside in ((2 * part + 1, beyond), (2 * part + 2, -beyond)):
+                    far = np.maximum(away, outside)
+                    own = half == (home[row] + 1 >> depth - level) - 1
+                    near = own | (far <= np.minimum(margin[home[row]], margin[half]))
+                    found.append((row[near], half[near], np.where(own, 0, far)[near]))
+                row, part, away = (np.concatenate(f) for f in zip(*found))
+            copies = batch.take(pa.array(row))
+            yield copies.set_column(copies.schema.get_field_index("block"), "home", copies["block"]).append_column("block", pa.array(part))
 
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in points.schema)
-    return materialize(points.mapInArrow(place, f"{kinds}, block long"), "point_blocks")
+    placed = materialize(points.mapInArrow(place, f"{kinds}, block long"), "point_blocks")
+    return placed, placed.mapInArrow(spread, f"{kinds}, home long, block long"), margin
 
 
 def _nearest(seekers: pa.Table, block: pa.Table, xs: list[str], k: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
@@ -91,30 +134,44 @@ def kth_distances(points: DataFrame, k: int, dim: int, own: Column) -> DataFrame
     ``own`` is the weight that a point itself adds at distance 0.  ``kdist`` is null where the whole table holds less.
     """
     xs = [f"x{i}" for i in range(dim)]
-    base = in_blocks(points.select("pid", "w", (F.lit(k) - own).cast("long").alias("need"), *[F.col("vec")[i].cast("double").alias(x) for i, x in enumerate(xs)]), xs)
+    placed = points.select("pid", "w", (F.lit(k) - own).cast("long").alias("need"), *[F.col("vec")[i].cast("double").alias(x) for i, x in enumerate(xs)])
+    base, spread, margin = in_blocks(placed, xs, k)
     ends = [f(x).alias(f"{name}{x}") for name, f in (("low_", F.min), ("high_", F.max)) for x in xs]
-    boxes = base.groupBy("block").agg(*ends).toArrow()  # at most 2 ** _DEPTH rows
-    names = boxes["block"].to_numpy()
+    boxes = base.groupBy("block").agg(F.sum("w").alias("weight"), *ends).toArrow()  # at most 2 ** _DEPTH rows
+    names, held = boxes["block"].to_numpy(), boxes["weight"].to_numpy()
     low, high = (np.stack([boxes[f"{end}{x}"].to_numpy() for x in xs], axis=1) if len(boxes) else np.zeros((0, dim)) for end in ("low_", "high_"))
     pid_type = base.schema["pid"].dataType.simpleString()
 
-    def bound(block: pa.Table) -> pa.Table:
+    def bound(group: pa.Table) -> pa.Table:
+        number = group["block"][0].as_py()
+        block = group.filter(pa.array(group["home"].to_numpy() == number))
         need = block["need"].to_numpy()
         x = np.stack([block[c].to_numpy() for c in xs], axis=1)
-        others = names != block["block"][0].as_py()
-        far, visits = np.zeros(len(x)), []
-        for rows, found, weights in _nearest(block, block, xs, k):
+        far, visits = np.zeros(len(x)), [np.zeros(0, np.int64)] * len(x)
+        for rows, found, weights in _nearest(block, group, xs, k) if len(x) else ():
             reached = weights >= need[rows, None]
             limit = np.where(reached.any(axis=1), found[np.arange(len(found)), reached.argmax(axis=1)], np.inf)
-            far[rows] = limit = np.where(need[rows] <= 0, 0.0, limit)
-            gaps = np.sqrt(sum(np.maximum(np.maximum(low[:, i] - x[rows, i, None], x[rows, i, None] - high[:, i]), 0) ** 2 for i in range(dim)))
-            touched = (gaps <= limit[:, None] * _SLACK) & others & (need[rows, None] > 0)
-            visits += [names[t] for t in touched]
+            far[rows] = np.where(need[rows] <= 0, 0.0, limit)
+        mine = names == number
+        between = np.sqrt((np.maximum(np.maximum(low - high[mine], low[mine] - high), 0) ** 2).sum(axis=1)) if len(x) else np.zeros(0)
+        looked = np.minimum(margin[names], margin[number])
+        rising = np.argsort(far)  # points with similar bounds together: most of them have few blocks to look at
+        for first in range(0, len(x), _TOGETHER):
+            rows = rising[first:first + _TOGETHER]
+            close = np.flatnonzero(~(between > far[rows].max() * _SLACK) & ~mine)
+            under, over = low[close] - x[rows, None], x[rows, None] - high[close]
+            # A block that holds enough weight bounds the distance by its farthest corner.
+            corner = np.where(held[close] >= need[rows, None], np.sqrt((np.minimum(under, over) ** 2).sum(axis=2)) * _SLACK, np.inf)
+            far[rows] = np.fmin(far[rows], corner.min(axis=1, initial=np.inf))
+            limit = far[rows, None] * _SLACK
+            touched = (np.sqrt((np.maximum(np.maximum(under, over), 0) ** 2).sum(axis=2)) <= limit) & (need[rows, None] > 0)
+            for i in np.flatnonzero((touched & (looked[close] < limit)).any(axis=1)):
+                visits[rows[i]] = names[close[touched[i]]]
         starts = np.append(0, np.cumsum([len(v) for v in visits]))
-        lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(np.concatenate(visits), pa.int64()))
+        lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *visits]), pa.int64()))
         return block.select(["pid", "block", "need", *xs]).append_column("bound", pa.array(far)).append_column("visits", lists)
 
-    bounded = base.groupBy("block").applyInArrow(bound, f"pid {pid_type}, block long, need long, {', '.join(f'{x} double' for x in xs)}, bound double, visits array<long>")
+    bounded = spread.groupBy("block").applyInArrow(bound, f"pid {pid_type}, block long, need long, {', '.join(f'{x} double' for x in xs)}, bound double, visits array<long>")
     bounded = materialize(bounded, "point_bounds")
 
     def visit(seekers: pa.Table, block: pa.Table) -> pa.Table:

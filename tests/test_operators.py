@@ -342,3 +342,25 @@ def test_kth_distances_across_blocks_match_brute_force(spark, monkeypatch):
         assert got[i] == pytest.approx(away[order][np.argmax(np.cumsum(w[order]) >= 20)], abs=1e-12)
     few = blocks.kth_distances(points.limit(3), 20, 3, F.col("w")).collect()
     assert [r["kdist"] for r in few] == [None] * 3
+
+
+def test_most_kth_distances_are_settled_in_one_block(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK", 500)
+    written, write = {}, blocks.materialize
+    monkeypatch.setattr(blocks, "materialize", lambda df, job: written.setdefault(job, write(df, job)))
+    rng = np.random.default_rng(4)
+    # Even ground, and one far-off place that needs points from other blocks.
+    places = np.vstack([rng.random((4000, 3)), [[9.0, 9.0, 9.0]]])
+    points = spark.createDataFrame([(i, p.tolist(), 1) for i, p in enumerate(places)], "pid long, vec array<double>, w long")
+    got = {r["pid"]: r["kdist"] for r in blocks.kth_distances(points, 20, 3, F.col("w")).collect()}
+    away = np.sort(np.sqrt(((places[:, None] - places) ** 2).sum(axis=2)), axis=1)[:, 19]
+    assert len(got) == len(places) and all(got[i] == pytest.approx(d, abs=1e-12) for i, d in enumerate(away))
+    assert written["point_bounds"].where(F.size("visits") > 0).count() < 0.3 * len(places)
+
+
+def test_kth_distances_leave_points_without_a_place_alone(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK", 20)
+    places = [[float(i % 9), float(i // 9), 0.0] for i in range(90)] + [[float("nan"), 1.0, 0.0]]
+    points = spark.createDataFrame([(i, p, 1) for i, p in enumerate(places)], "pid long, vec array<double>, w long")
+    got = {r["pid"]: r["kdist"] for r in blocks.kth_distances(points, 3, 3, F.col("w")).collect()}
+    assert got.pop(90) is None and set(got.values()) == {1.0} and len(got) == 90
