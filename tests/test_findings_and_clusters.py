@@ -93,6 +93,14 @@ def test_cluster_members_and_representatives(clustered):
         (0, 1, 2, "b", 30), (1, 1, 4, "d", 5)]
 
 
+def test_cluster_members_join_the_catalogue_once(clustered):
+    labels, games = clustered
+    odd = games.union(games.sparkSession.createDataFrame([(5, None, None, None, None, None, None, [None, "t", "t"])], games.schema))
+    found = clustering.cluster_top_members(labels.union(labels.sparkSession.createDataFrame([(5, 2)], labels.schema)), odd)
+    assert [tuple(r) for r in found.where("cluster = 2").collect()] == [(2, "tags", 1, "t", 2)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join Inner") == 1
+
+
 def test_k_distance_curve_keeps_every_second_position(spark):
     distances = spark.createDataFrame([(k, float(d)) for k, d in enumerate([3, 1, 5, 5, 2])], "app_id long, k_distance double")
     assert sorted(tuple(r) for r in clustering.k_distance_curve(distances, points=2).collect()) == [(0, 5.0), (2, 3.0), (4, 1.0)]
