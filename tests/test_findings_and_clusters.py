@@ -101,6 +101,24 @@ def test_cluster_members_join_the_catalogue_once(clustered):
     assert found._jdf.queryExecution().optimizedPlan().toString().count("Join Inner") == 1
 
 
+def test_recommendations_look_up_clusters_for_the_games_found_only(clustered):
+    labels, games = clustered
+    spark = games.sparkSession
+    # Game 4 has no place, and so no cluster.
+    features = spark.createDataFrame([(1, [1.0, 0.0, 0.0]), (2, [1.0, 1.0, 0.0]), (3, [0.0, 1.0, 0.0]), (4, [None, 1.0, 0.0])], "app_id long, features array<double>")
+    labels = labels.where("app_id < 4")
+    found = clustering.recommend(features, games, labels)
+    assert sorted((r["rank"], r["app_id"], r["name"], r["cluster"], r["_qc"]) for r in found.collect()) == [(1, 2, "b", 0, -1), (2, 1, "a", 0, -1)]
+    assert clustering.recommend(features, games, labels, same_cluster=True).count() == 0
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with a large catalogue
+    try:
+        plan = clustering.recommend(features, games, labels)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_k_distance_curve_keeps_every_second_position(spark):
     distances = spark.createDataFrame([(k, float(d)) for k, d in enumerate([3, 1, 5, 5, 2])], "app_id long, k_distance double")
     assert sorted(tuple(r) for r in clustering.k_distance_curve(distances, points=2).collect()) == [(0, 5.0), (2, 3.0), (4, 1.0)]
